@@ -59,14 +59,30 @@ def integer_text(v: Column, path: str = "$") -> Column:
     return F.when(t.rlike(_INTEGER_TEXT), t.try_cast("bigint"))
 
 
+def let(value: Column, body) -> Column:
+    """``body(v)`` with ``value`` evaluated once and bound to ``v`` (a one-element ``transform``).
+
+    Keeps plans small where an intermediate value is used several times inside an expression
+    that cannot be split into separate projections (for example inside an array lambda).
+    """
+    return F.transform(F.array(value), body).getItem(0)
+
+
 def coerce_integer(x: Column) -> Column:
     """A JSON integer, a JSON fraction truncated toward zero, or a string of an optional sign
     and digits with surrounding white space, as BIGINT; anything else (and null) gives NULL."""
-    kind = F.schema_of_variant(x)
-    as_text = F.try_variant_get(x, "$", "string")
-    numeric = kind.isin(*_INTEGER_TYPES) | kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT")
-    return (
-        F.when(kind == "STRING",
-               F.when(as_text.rlike(_PADDED_INTEGER_TEXT), F.trim(as_text).try_cast("bigint")))
-        .when(numeric, F.try_variant_get(x, "$", "decimal(38,18)").try_cast("bigint"))
-    )
+
+    def from_parts(r: Column) -> Column:
+        kind, as_text = r["k"], r["t"]
+        numeric = kind.isin(*_INTEGER_TYPES) | kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT")
+        return (
+            F.when(kind == "STRING",
+                   F.when(as_text.rlike(_PADDED_INTEGER_TEXT), F.trim(as_text).try_cast("bigint")))
+            .when(numeric, F.try_variant_get(r["v"], "$", "decimal(38,18)").try_cast("bigint"))
+        )
+
+    def parts(v: Column) -> Column:
+        return F.struct(F.schema_of_variant(v).alias("k"), F.try_variant_get(v, "$", "string").alias("t"),
+                        v.alias("v"))
+
+    return let(x, lambda v: let(parts(v), from_parts))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shoplake.functions.json import coerce_integer
+from shoplake.functions.json import coerce_integer, let
 
 # Integers below this are epoch seconds, from it on epoch milliseconds.
 SECONDS_LIMIT = 100_000_000_000
@@ -17,9 +17,10 @@ LOCAL_TZ = "Africa/Lagos"
 
 def epoch_to_timestamp(x: Column) -> Column:
     """UTC timestamp of an epoch-like VARIANT value (seconds or milliseconds); NULL when unreadable."""
-    n = coerce_integer(x)
-    ms = F.when(n < SECONDS_LIMIT, F.try_multiply(n, F.lit(1000))).otherwise(n)
-    return F.when(ms.between(_MIN_MS, _MAX_MS), F.timestamp_millis(ms))
+    def to_ms(n: Column) -> Column:
+        return F.when(n < SECONDS_LIMIT, F.try_multiply(n, F.lit(1000))).otherwise(n)
+
+    return let(to_ms(coerce_integer(x)), lambda ms: F.when(ms.between(_MIN_MS, _MAX_MS), F.timestamp_millis(ms)))
 
 
 def iso_utc_text(ts: Column) -> Column:

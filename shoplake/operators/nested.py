@@ -95,6 +95,7 @@ def text_messages(ordered: Column) -> Column:
 
 
 def _last_info(ordered: Column, mode: str) -> Column:
+    """The last message of type 'info' with message.mode exactly ``mode`` (NULL when none)."""
     infos = F.filter(ordered, lambda m: (J.text(m, "$.type") == "info") & (J.text(m, "$.message.mode") == mode))
     return F.try_element_at(infos, F.lit(-1))
 

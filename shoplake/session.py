@@ -27,7 +27,8 @@ def configure(spark: SparkSession) -> SparkSession:
 
 def build_session(master: str = "local[*]", app_name: str = "shoplake", **conf: str) -> SparkSession:
     """Create (or reuse) a session with the job settings applied."""
-    builder = SparkSession.builder.master(master).appName(app_name).config("spark.ui.enabled", "false")
+    builder = (SparkSession.builder.master(master).appName(app_name)
+               .config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false"))
     for key, value in {**JOB_CONF, **conf}.items():
         builder = builder.config(key, value)
     return configure(builder.getOrCreate())

@@ -14,9 +14,9 @@ import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
+from pyspark.sql import types as T
 
 from shoplake.operators.upsert import upsert
 
@@ -25,22 +25,34 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 MAX_TOUCHED_DAYS = 20_000
 
 
+def path_exists(spark: SparkSession, location: str) -> bool:
+    """True when ``location`` exists on its file system (asked through Hadoop's FileSystem API)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(location)
+    return bool(path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path))
+
+
 @dataclass(frozen=True)
 class DayTable:
     """A table partitioned by ``day_col`` = UTC date of ``time_col``, clustered by ``cluster_by``."""
 
     name: str
     location: str
-    columns: tuple[str, ...]
+    schema: T.StructType
     time_col: str
     day_col: str
     cluster_by: tuple[str, ...] = ()
 
-    def day_of(self, df: DataFrame) -> Column:
-        return F.to_date(F.col(self.time_col))
+    @property
+    def columns(self) -> list[str]:
+        return self.schema.fieldNames()
+
+    @property
+    def stored_schema(self) -> T.StructType:
+        return T.StructType([*self.schema.fields, T.StructField(self.day_col, T.DateType(), True)])
 
     def with_day(self, df: DataFrame) -> DataFrame:
-        return df.select(*self.columns).withColumn(self.day_col, self.day_of(df))
+        return df.select(*self.columns).withColumn(self.day_col, F.to_date(F.col(self.time_col)))
 
     def _laid_out(self, df: DataFrame) -> DataFrame:
         # Rows of one day sit next to each other, ordered by the clustering columns, so
@@ -54,11 +66,13 @@ class DayTable:
         return spark.catalog.tableExists(self.name)
 
     def has_files(self, spark: SparkSession) -> bool:
-        try:
-            spark.read.parquet(self.location).schema
-            return True
-        except AnalysisException:
-            return False
+        return path_exists(spark, self.location)
+
+    def refresh(self, spark: SparkSession) -> None:
+        """Make the catalog see new or replaced day partitions."""
+        if self.exists(spark):
+            spark.sql(f"ALTER TABLE {self.name} RECOVER PARTITIONS")
+            spark.sql(f"REFRESH TABLE {self.name}")
 
     def create_if_missing(self, spark: SparkSession, initial: DataFrame | None = None) -> None:
         """Register the partitioned table; when its folder holds no table yet, write ``initial`` there.
@@ -72,10 +86,11 @@ class DayTable:
              .partitionBy(self.day_col).parquet(self.location))
         if not self.exists(spark):
             spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} USING parquet LOCATION '{self.location}'")
-        spark.sql(f"REFRESH TABLE {self.name}")
+        self.refresh(spark)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.location)
+        """All stored rows with the day column, read under the declared schema."""
+        return spark.read.schema(self.stored_schema).parquet(self.location)
 
     def read_days(self, spark: SparkSession, from_date: dt.date | None, to_date: dt.date | None) -> DataFrame:
         """Rows whose day is within [from_date, to_date]; at least one bound is required.
@@ -96,7 +111,7 @@ class DayTable:
                       staging: str) -> None:
         """Replace the partitions of ``days`` by ``new_rows`` (which hold only rows of those days)."""
         self._laid_out(new_rows).write.mode("overwrite").partitionBy(self.day_col).parquet(staging)
-        staged = spark.read.parquet(staging)
+        staged = spark.read.schema(self.stored_schema).parquet(staging)
         (self._laid_out(staged.select(*self.columns, self.day_col)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(self.day_col).parquet(self.location))
         present = {r[0] for r in staged.select(self.day_col).distinct().collect()}
@@ -105,8 +120,7 @@ class DayTable:
             if day not in present:
                 part = NULL_PARTITION if day is None else day.isoformat()
                 empty.write.mode("overwrite").parquet(f"{self.location}/{self.day_col}={part}")
-        if self.exists(spark):
-            spark.sql(f"REFRESH TABLE {self.name}")
+        self.refresh(spark)
 
     def merge(self, spark: SparkSession, delta: DataFrame, key: str, staging: str) -> None:
         """Upsert ``delta`` (unique keys, table columns) on ``key``, rewriting only touched days."""
