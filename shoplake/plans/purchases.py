@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shoplake.operators.joins import checked_broadcast
 from shoplake.operators.sequence import DEFAULT_ROWS_PER_CHUNK, first_in_order, next_in_order
 from shoplake.operators.ranking import top_n_per_group
-from shoplake.sources.purchases import dated_purchases, distinct_transactions
+from shoplake.sources.purchases import dated_purchases, distinct_transactions, purchase_quarantine, typed_purchases
 from shoplake.sources.tables import read_table
 
 # The two products whose purchase sequence the pair analyses follow.
@@ -227,3 +227,11 @@ def revenue_by_product_query(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def product_id_mapping_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return mapped_purchases(_purchases(spark, base_dir), _products(spark, base_dir))
+
+
+def typed_purchases_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    return typed_purchases(_purchases(spark, base_dir))
+
+
+def purchase_quarantine_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    return purchase_quarantine(_purchases(spark, base_dir))

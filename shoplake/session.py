@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -35,12 +36,20 @@ def build_session(master: str = "local[*]", app_name: str = "shoplake", **conf:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; jobs keep their scratch output there."""
-    root = spark.sparkContext.getCheckpointDir() or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    """The shared folder named by ``spark.checkpoint.dir``; jobs keep their scratch output there.
+
+    On a cluster the setting must be given.  A local session without it (tests, a laptop)
+    gets a fresh folder of its own, set once for the session.
+    """
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: jobs need a shared folder visible to every executor"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set: jobs need a shared folder visible to every executor"
+            )
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="shoplake-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 

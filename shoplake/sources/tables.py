@@ -9,13 +9,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplake import schemas
+from shoplake.session import configure
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read table ``name`` (a parquet file or folder) of ``base_dir``, cast to its declared schema.
 
     The cast is a projection, so Catalyst still prunes columns and pushes filters into the scan.
+    The session's job settings (UTC time zone among them) are applied first: every job
+    reads through here, and instants and dates are only right in UTC.
     """
+    configure(spark)
     df = spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
     schema = schemas.TABLES.get(name)
     if schema is None:
