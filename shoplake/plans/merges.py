@@ -42,12 +42,13 @@ class ChatStores:
 
     @property
     def tags(self) -> DayTable:
-        return DayTable(f"{self.prefix}_tags", f"{self.root}/tags", schemas.TAGS, "start_time", "start_date")
+        return DayTable(f"{self.prefix}_tags", f"{self.root}/tags", schemas.TAGS, "start_time", "start_date",
+                        "chat_id")
 
     @property
     def conversations(self) -> DayTable:
         return DayTable(f"{self.prefix}_conversations", f"{self.root}/conversations", schemas.CONVERSATIONS,
-                        "chat_start_time", "chat_date", ("operating_system", "chat_closed_by"))
+                        "chat_start_time", "chat_date", "chat_id", ("operating_system", "chat_closed_by"))
 
     @property
     def staging_root(self) -> str:

@@ -14,7 +14,7 @@ import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,6 +41,7 @@ class DayTable:
     schema: T.StructType
     time_col: str
     day_col: str
+    key: str
     cluster_by: tuple[str, ...] = ()
 
     @property
@@ -55,12 +56,12 @@ class DayTable:
         return df.select(*self.columns).withColumn(self.day_col, F.to_date(F.col(self.time_col)))
 
     def _laid_out(self, df: DataFrame) -> DataFrame:
-        # Rows of one day sit next to each other, ordered by the clustering columns, so
-        # file statistics let readers skip files on those columns.
-        out = df.repartition(F.col(self.day_col))
-        if self.cluster_by:
-            out = out.sortWithinPartitions(self.day_col, *self.cluster_by)
-        return out
+        """Rows of a day together, ordered by the clustering columns (file statistics then let
+        readers skip files on them).  A range partitioning on (day, clustering columns, key)
+        splits a large day over many tasks instead of sending it whole to one."""
+        order = [self.day_col, *self.cluster_by, self.key]
+        parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
 
     def exists(self, spark: SparkSession) -> bool:
         return spark.catalog.tableExists(self.name)
@@ -109,16 +110,24 @@ class DayTable:
 
     def _replace_days(self, spark: SparkSession, new_rows: DataFrame, days: Sequence[dt.date | None],
                       staging: str) -> None:
-        """Replace the partitions of ``days`` by ``new_rows`` (which hold only rows of those days)."""
-        self._laid_out(new_rows).write.mode("overwrite").partitionBy(self.day_col).parquet(staging)
+        """Replace the partitions of ``days`` by ``new_rows`` (which hold only rows of those days).
+
+        The new contents are written to ``staging`` first (the days present are observed during
+        that write); the table's partitions are then replaced from the staged copy.
+        """
+        obs = Observation("staged-days")
+        (self._laid_out(new_rows).observe(obs, F.collect_set(F.coalesce(F.col(self.day_col).cast("string"),
+                                                                           F.lit(NULL_PARTITION))).alias("days"))
+         .write.mode("overwrite").partitionBy(self.day_col).parquet(staging))
+        present = set(obs.get["days"])
         staged = spark.read.schema(self.stored_schema).parquet(staging)
-        (self._laid_out(staged.select(*self.columns, self.day_col)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(self.day_col).parquet(self.location))
-        present = {r[0] for r in staged.select(self.day_col).distinct().collect()}
-        empty = spark.createDataFrame([], staged.select(*self.columns).schema)
+        # Files of the staged copy are already laid out by day; no further shuffle is needed.
+        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(self.day_col).parquet(self.location))
+        empty = spark.createDataFrame([], self.schema)
         for day in days:
-            if day not in present:
-                part = NULL_PARTITION if day is None else day.isoformat()
+            part = NULL_PARTITION if day is None else day.isoformat()
+            if part not in present:
                 empty.write.mode("overwrite").parquet(f"{self.location}/{self.day_col}={part}")
         self.refresh(spark)
 

@@ -28,10 +28,11 @@ def transaction_number(transaction_id: Column) -> Column:
 def distinct_transactions(raw: DataFrame) -> DataFrame:
     """One row per transaction_id: landed copies of a purchase count once.
 
-    A de-duplicating aggregate with map-side combine, so a purchase copied many
+    Copies of a transaction are exact copies of the row, so a plain ``distinct`` over the
+    columns is enough: a hash aggregate with map-side combine, so a purchase copied many
     times is collapsed before the shuffle instead of piling into one task.
     """
-    return raw.dropDuplicates(["transaction_id"])
+    return raw.distinct()
 
 
 def typed_purchases(raw: DataFrame) -> DataFrame:

@@ -41,7 +41,7 @@ SCHEMA = T.StructType([T.StructField("k", T.StringType()), T.StructField("t", T.
 
 def _table(spark, label):
     root = run_folder(spark, label)
-    return DayTable(f"t_{label.replace('-', '_')}", f"{root}/store", SCHEMA, "t", "day"), root
+    return DayTable(f"t_{label.replace('-', '_')}", f"{root}/store", SCHEMA, "t", "day", "k"), root
 
 
 def test_store_merge_moves_a_chat_to_its_new_day(spark):
