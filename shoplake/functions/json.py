@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# JSON white space before the first token of an object.
-_OBJECT_START = r"^[ \t\n\r]*\{"
+# JSON white space before the first token of a document.
+_JSON_SPACE = " \t\n\r"
 _INTEGER_TEXT = r"^[+-]?[0-9]+$"
 _PADDED_INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
 _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
@@ -24,7 +24,8 @@ def parse(body: Column) -> Column:
 
 def is_object(body: Column, parsed: Column) -> Column:
     """True when the text is valid JSON whose top value is an object (``{}`` included)."""
-    return parsed.isNotNull() & F.coalesce(body.rlike(_OBJECT_START), F.lit(False))
+    first = F.ltrim(body, F.lit(_JSON_SPACE))
+    return parsed.isNotNull() & F.coalesce(first.startswith("{"), F.lit(False))
 
 
 def get(v: Column, path: str) -> Column:

@@ -112,7 +112,9 @@ def operating_system(v: Column) -> Column:
 def export_frame(readable_exports: DataFrame) -> DataFrame:
     """Readable export rows with ``_d`` (unwrapped payload), ``_v`` (visitor details) and
     ``_ordered`` (messages in sequence order)."""
-    base = readable_exports.withColumn(_D, J.unwrap_data(F.col(PAYLOAD)))
+    data = readable_exports.withColumn("_data", J.get(F.col(PAYLOAD), "$.data"))
+    base = data.withColumn(_D, F.when(J.is_nonempty_object(F.col("_data")), F.col("_data"))
+                           .otherwise(F.col(PAYLOAD))).drop("_data")
     base = base.withColumn(_V, J.get(F.col(_D), "$.visitor_details"))
     return _with_ordered_messages(base)
 

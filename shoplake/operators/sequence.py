@@ -62,15 +62,18 @@ def next_in_order(
     prefix: str = "next_",
     rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
     max_hot_keys: int = MAX_HOT_KEYS,
+    stats_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``prefix + c`` for ``c`` in ``carry`` (and ``time_col``): the values of the row that
     follows each row within its ``key`` in (``time_col``, ``tie_col``) order; NULL for the last row.
 
     ``time_col`` must be a non-NULL timestamp and (key, time_col, tie_col) unique.
+    ``stats_from`` may give a cheaper frame with the same keys and times (for example before
+    de-duplication) to size the chunks from; it only affects how work is split, never the result.
     """
     carried = list(dict.fromkeys([time_col, tie_col, *carry]))
     t_us = F.unix_micros(F.col(time_col))
-    hot = _hot_key_table(df, key, t_us, rows_per_chunk, max_hot_keys)
+    hot = _hot_key_table(stats_from if stats_from is not None else df, key, t_us, rows_per_chunk, max_hot_keys)
 
     if hot is None:
         rows = df.withColumn(_CHUNK, F.lit(0).cast("long")).withColumn(_GHOST, F.lit(False))

@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 from shoplake.operators.joins import checked_broadcast
 from shoplake.operators.sequence import DEFAULT_ROWS_PER_CHUNK, first_in_order, next_in_order
 from shoplake.operators.ranking import top_n_per_group
-from shoplake.sources.purchases import dated_purchases, distinct_transactions, purchase_quarantine, typed_purchases
+from shoplake.sources.purchases import (
+    dated_purchases,
+    distinct_transactions,
+    purchase_quarantine,
+    timed_rows,
+    typed_purchases,
+)
 from shoplake.sources.tables import read_table
 
 # The two products whose purchase sequence the pair analyses follow.
@@ -36,7 +42,7 @@ def next_item_per_purchase(raw: DataFrame, rows_per_chunk: int = DEFAULT_ROWS_PE
     """Every dated purchase with the name and time of the same customer's following purchase."""
     seq = next_in_order(
         dated_purchases(raw), "customer_id", "transaction_time", "txn_no", ["product_name"],
-        rows_per_chunk=rows_per_chunk,
+        rows_per_chunk=rows_per_chunk, stats_from=timed_rows(raw),
     )
     return seq.select(
         "transaction_id", "customer_id", "product_name", "transaction_time",
@@ -169,7 +175,8 @@ def pair_gaps(raw: DataFrame, item_a: str = PRODUCT_A, item_b: str = PRODUCT_B,
     a, b = item_a.lower(), item_b.lower()
     ab = dated_purchases(raw).filter(F.lower("product_name").isin(a, b))
     seq = next_in_order(ab, "customer_id", "transaction_time", "txn_no", ["transaction_id", "product_name"],
-                        rows_per_chunk=rows_per_chunk)
+                        rows_per_chunk=rows_per_chunk,
+                        stats_from=timed_rows(raw).filter(F.lower("product_name").isin(a, b)))
     pairs = seq.filter((F.lower("product_name") == a) & (F.lower("next_product_name") == b))
     return pairs.select(
         "customer_id",

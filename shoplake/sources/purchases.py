@@ -52,6 +52,15 @@ def dated_purchases(raw: DataFrame) -> DataFrame:
     )
 
 
+def timed_rows(raw: DataFrame) -> DataFrame:
+    """customer_id, product_name and parsed time of every landed row with a readable date,
+    copies included: a cheap input for sizing work per customer (no de-duplication shuffle)."""
+    return (
+        raw.select("customer_id", "product_name", parse_purchase_time(F.col("transaction_date")).alias("transaction_time"))
+        .filter(F.col("transaction_time").isNotNull())
+    )
+
+
 def purchase_quarantine(raw: DataFrame) -> DataFrame:
     """Distinct purchases whose date cannot be read, with reason 'missing' (NULL/empty) or 'invalid'."""
     date = F.col("transaction_date")
