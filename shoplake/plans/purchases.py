@@ -21,7 +21,9 @@ from shoplake.sources.purchases import (
     timed_rows,
     typed_purchases,
 )
-from shoplake.sources.tables import read_table
+from shoplake import schemas
+from shoplake.session import run_folder
+from shoplake.sources.tables import read_source, read_table
 
 # The two products whose purchase sequence the pair analyses follow.
 PRODUCT_A = "Lumo Phone"
@@ -242,3 +244,14 @@ def typed_purchases_query(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def purchase_quarantine_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return purchase_quarantine(_purchases(spark, base_dir))
+
+
+def csv_purchases_roundtrip_query(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Raw purchases exported as CSV text files (header row) and read back with the all-text
+    schema, then typed: the text-file path of the purchase workflows.  White space is kept on
+    write so names with trailing or double spaces survive."""
+    folder = folder or f"{run_folder(spark, 'purchases-csv')}/purchases"
+    (_purchases(spark, base_dir).write.mode("overwrite").option("header", "true")
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(folder))
+    raw = read_source(spark, "csv", folder, schema=schemas.PURCHASES_RAW)
+    return typed_purchases(raw)
