@@ -93,34 +93,34 @@ def first_purchase_per_customer(raw: DataFrame) -> DataFrame:
 def items_after_first(raw: DataFrame, shoppers: DataFrame) -> DataFrame:
     """First product of each customer and the sorted distinct names bought after that purchase.
 
-    Built from aggregates only: per customer the first purchase, per (customer, name) the
-    count and the earliest purchase.  A name belongs to the later set when it was bought
-    more than once, or once but not as the first purchase.  No self-join of purchases.
+    Two aggregation levels and no join: per (customer, name) the number of purchases and the
+    earliest one; then per customer the first purchase is the name group with the earliest
+    purchase, and a name belongs to the later set when it was bought more than once, or once
+    but not as the first purchase.  The per-customer list holds one entry per distinct name.
     """
-    dated = dated_purchases(raw)
     order = F.struct("transaction_time", "txn_no")
-    firsts = (
-        dated.groupBy("customer_id")
-        .agg(F.min_by(F.struct(order.alias("o"), F.col("product_name")), order).alias("f"),
-             F.count(F.lit(1)).alias("n"))
-        .filter(F.col("n") > 1)
-        .select("customer_id", F.col("f.o").alias("first_order"), F.col("f.product_name").alias("first_product"))
-    )
     per_name = (
-        dated.filter(F.col("product_name").isNotNull())
+        dated_purchases(raw)
         .groupBy("customer_id", "product_name")
         .agg(F.count(F.lit(1)).alias("n"), F.min(order).alias("earliest"))
     )
-    later = (
-        per_name.join(firsts.select("customer_id", "first_order"), "customer_id")
-        .filter((F.col("n") > 1) | (F.col("earliest") != F.col("first_order")))
-        .groupBy("customer_id")
-        .agg(F.sort_array(F.collect_list("product_name")).alias("products_after_first_purchase"))
+    per_customer = (
+        per_name.groupBy("customer_id")
+        .agg(
+            F.min_by("product_name", "earliest").alias("first_product"),
+            F.min("earliest").alias("first_order"),
+            F.sum("n").alias("n_purchases"),
+            F.collect_list(F.struct("product_name", "n", "earliest")).alias("names"),
+        )
+        .filter(F.col("n_purchases") > 1)
+    )
+    later = F.filter(
+        "names",
+        lambda x: x["product_name"].isNotNull() & ((x["n"] > 1) | (x["earliest"] != F.col("first_order"))),
     )
-    result = firsts.join(later, "customer_id", "left").select(
+    result = per_customer.select(
         "customer_id", "first_product",
-        F.coalesce("products_after_first_purchase", F.array().cast("array<string>")).alias(
-            "products_after_first_purchase"),
+        F.sort_array(F.transform(later, lambda x: x["product_name"])).alias("products_after_first_purchase"),
     )
     return with_shoppers(result, shoppers, ("first_product", "products_after_first_purchase"))
 
