@@ -76,12 +76,16 @@ class ChatStores:
         return self
 
 
-def new_stores(spark: SparkSession, base_dir: str, label: str) -> ChatStores:
+def new_stores(spark: SparkSession, base_dir: str, label: str, tags: bool = True,
+               conversations: bool = True) -> ChatStores:
     """Fresh stores in a new run folder, seeded with the final tables of ``base_dir``."""
     root = run_folder(spark, label)
     stores = ChatStores(root, f"{label.replace('-', '_')}_{uuid.uuid4().hex[:8]}")
-    return stores.create_if_missing(spark, read_table(spark, base_dir, "tag_store"),
-                                    read_table(spark, base_dir, "conversation_store"))
+    if tags:
+        stores.tags.create_if_missing(spark, read_table(spark, base_dir, "tag_store"))
+    if conversations:
+        stores.conversations.create_if_missing(spark, read_table(spark, base_dir, "conversation_store"))
+    return stores
 
 
 def set_aside(spark: SparkSession, landed: DataFrame, source: str, stores: ChatStores, run_id: str) -> int:
@@ -143,7 +147,7 @@ def _landed(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def merge_tags_job_query(spark: SparkSession, base_dir: str) -> DataFrame:
-    stores = new_stores(spark, base_dir, "merge-tags")
+    stores = new_stores(spark, base_dir, "merge-tags", conversations=False)
     details, _ = _landed(spark, base_dir)
     run_id = f"merge-{uuid.uuid4().hex[:12]}"
     started = _now()
@@ -159,7 +163,7 @@ def merge_conversations_job_query(spark: SparkSession, base_dir: str) -> DataFra
 
 
 def tags_partitioned_by_day_query(spark: SparkSession, base_dir: str) -> DataFrame:
-    stores = new_stores(spark, base_dir, "tags-by-day")
+    stores = new_stores(spark, base_dir, "tags-by-day", conversations=False)
     details, _ = _landed(spark, base_dir)
     merge_tags(spark, details, stores, f"merge-{uuid.uuid4().hex[:12]}")
     return spark.read.table(stores.tags.name).select(*schemas.TAG_COLUMNS, "start_date")
@@ -173,7 +177,7 @@ def conversations_partitioned_by_day_query(spark: SparkSession, base_dir: str) -
 
 def conversation_rerun_idempotent_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """The conversations merge replayed a second time over the same exports (result of the replay)."""
-    stores = new_stores(spark, base_dir, "conversations-rerun")
+    stores = new_stores(spark, base_dir, "conversations-rerun", tags=False)
     _, exports = _landed(spark, base_dir)
     merge_conversations(spark, exports, stores, "first")
     merge_conversations(spark, exports, stores, "replay")
@@ -203,12 +207,12 @@ def landing_files_by_date_query(spark: SparkSession, base_dir: str) -> DataFrame
 def retention_30d_query(spark: SparkSession, base_dir: str, today: dt.date = dt.date(2025, 1, 1),
                         days: int = 30) -> DataFrame:
     """Expired day partitions (older than ``today`` - ``days``) emptied; the remaining rows."""
-    stores = new_stores(spark, base_dir, "retention")
+    stores = new_stores(spark, base_dir, "retention", tags=False)
     stores.conversations.drop_days_before(spark, today - dt.timedelta(days=days), stores.scratch("retention"))
     return stores.conversations.read(spark).select(*schemas.CONVERSATION_COLUMNS)
 
 
 def dated_read_query(spark: SparkSession, base_dir: str, from_date: dt.date | None = dt.date(2024, 11, 1),
                      to_date: dt.date | None = dt.date(2024, 11, 30)) -> DataFrame:
-    stores = new_stores(spark, base_dir, "dated-read")
+    stores = new_stores(spark, base_dir, "dated-read", tags=False)
     return stores.conversations.read_days(spark, from_date, to_date).select(*schemas.CONVERSATION_COLUMNS)

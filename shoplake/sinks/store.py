@@ -132,9 +132,15 @@ class DayTable:
         self.refresh(spark)
 
     def merge(self, spark: SparkSession, delta: DataFrame, key: str, staging: str) -> None:
-        """Upsert ``delta`` (unique keys, table columns) on ``key``, rewriting only touched days."""
+        """Upsert ``delta`` (unique keys, table columns) on ``key``, rewriting only touched days.
+
+        The incoming rows are written once to ``staging`` first, so the touched days and the
+        rewritten partitions come from the same rows even if the sources change meanwhile,
+        and the (possibly expensive) delta is computed only once.
+        """
+        self.with_day(delta).write.mode("overwrite").parquet(f"{staging}/incoming")
+        incoming = spark.read.schema(self.stored_schema).parquet(f"{staging}/incoming")
         current = self.read(spark)
-        incoming = self.with_day(delta)
         replaced_days = current.join(incoming.select(key).filter(F.col(key).isNotNull()), key, "left_semi")
         touched = (
             incoming.select(self.day_col).union(replaced_days.select(self.day_col)).distinct()
@@ -150,10 +156,8 @@ class DayTable:
         in_days = day.isin(known) if known else F.lit(False)
         if None in days:
             in_days = in_days | day.isNull()
-        affected = current.filter(in_days)
-        merged = upsert(affected.select(*self.columns, self.day_col),
-                        incoming.select(*self.columns, self.day_col), key)
-        self._replace_days(spark, merged, days, staging)
+        merged = upsert(current.filter(in_days), incoming, key)
+        self._replace_days(spark, merged, days, f"{staging}/days")
 
     def drop_days_before(self, spark: SparkSession, cutoff: dt.date, staging: str) -> list[dt.date]:
         """Empty every day partition earlier than ``cutoff``; NULL-day rows stay.  Returns the days."""
