@@ -147,9 +147,9 @@ def mapped_purchases(raw: DataFrame, products: DataFrame) -> DataFrame:
     mapped purchases are shuffled.
     """
     lookup = checked_broadcast(catalogue_lookup(raw.sparkSession, products))
-    mapped = raw.join(lookup, F.lower(F.col("product_name")) == F.col("name_key"))
-    return distinct_transactions(mapped).select(
+    mapped = raw.join(lookup, F.lower(F.col("product_name")) == F.col("name_key")).select(
         "transaction_id", "customer_id", "product_name", "product_id", "category", "price")
+    return distinct_transactions(mapped)
 
 
 def revenue_by_product(raw: DataFrame, products: DataFrame) -> DataFrame:
