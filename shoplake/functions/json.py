@@ -69,21 +69,29 @@ def let(value: Column, body) -> Column:
     return F.transform(F.array(value), body).getItem(0)
 
 
+def integer_from_parts(kind: Column, as_text: Column) -> Column:
+    """``coerce_integer`` from a value's variant type name and its text (see below)."""
+    numeric = kind.isin(*_INTEGER_TYPES) | kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT")
+    return (
+        F.when(kind == "STRING", F.when(as_text.rlike(_PADDED_INTEGER_TEXT), F.trim(as_text).try_cast("bigint")))
+        .when(numeric, as_text.try_cast("decimal(38,18)").try_cast("bigint"))
+    )
+
+
+def integer_parts(v: Column) -> tuple[Column, Column]:
+    """(variant type name, text) of a value: what ``integer_from_parts`` needs."""
+    return F.schema_of_variant(v), F.try_variant_get(v, "$", "string")
+
+
 def coerce_integer(x: Column) -> Column:
     """A JSON integer, a JSON fraction truncated toward zero, or a string of an optional sign
     and digits with surrounding white space, as BIGINT; anything else (and null) gives NULL."""
 
-    def from_parts(r: Column) -> Column:
-        kind, as_text = r["k"], r["t"]
-        numeric = kind.isin(*_INTEGER_TYPES) | kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT")
-        return (
-            F.when(kind == "STRING",
-                   F.when(as_text.rlike(_PADDED_INTEGER_TEXT), F.trim(as_text).try_cast("bigint")))
-            .when(numeric, F.try_variant_get(r["v"], "$", "decimal(38,18)").try_cast("bigint"))
-        )
+    def from_struct(r: Column) -> Column:
+        return integer_from_parts(r["k"], r["t"])
 
     def parts(v: Column) -> Column:
-        return F.struct(F.schema_of_variant(v).alias("k"), F.try_variant_get(v, "$", "string").alias("t"),
-                        v.alias("v"))
+        kind, as_text = integer_parts(v)
+        return F.struct(kind.alias("k"), as_text.alias("t"))
 
-    return let(x, lambda v: let(parts(v), from_parts))
+    return let(x, lambda v: let(parts(v), from_struct))

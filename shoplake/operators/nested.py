@@ -110,20 +110,22 @@ def operating_system(v: Column) -> Column:
 
 
 def export_frame(readable_exports: DataFrame) -> DataFrame:
-    """Readable export rows with ``_d`` (unwrapped payload), ``_v`` (visitor details) and
-    ``_ordered`` (messages in sequence order)."""
+    """Readable export rows with ``_d`` (unwrapped payload), ``_v`` (visitor details),
+    ``_ordered`` (messages in sequence order) and the last feedback and chat-closed messages
+    (``_feedback``, ``_closed``), each found once."""
     data = readable_exports.withColumn("_data", J.get(F.col(PAYLOAD), "$.data"))
     base = data.withColumn(_D, F.when(J.is_nonempty_object(F.col("_data")), F.col("_data"))
                            .otherwise(F.col(PAYLOAD))).drop("_data")
     base = base.withColumn(_V, J.get(F.col(_D), "$.visitor_details"))
-    return _with_ordered_messages(base)
+    ordered = _with_ordered_messages(base)
+    return (ordered.withColumn("_feedback", _last_info(F.col(_ORDERED), "feedback"))
+            .withColumn("_closed", _last_info(F.col(_ORDERED), "chatclosed")))
 
 
 def conversation_columns() -> dict[str, Column]:
     """The twelve flattened conversation columns over an ``export_frame``, by name, in table order."""
     d, v, ordered, p = F.col(_D), F.col(_V), F.col(_ORDERED), F.col(PAYLOAD)
-    feedback = _last_info(ordered, "feedback")
-    closed = _last_info(ordered, "chatclosed")
+    feedback, closed = F.col("_feedback"), F.col("_closed")
     url = J.text(p, "$.url")
     fallback = F.coalesce(J.text(d, "$.id"), F.lit(""))
     cols = {
