@@ -14,7 +14,8 @@ from shoplake.functions.text import asked_to_speak_with_agent, clean_html, conta
 from shoplake.functions.timefmt import epoch_to_timestamp, iso_utc_text
 from shoplake.operators import nested as N
 from shoplake.operators.latest import keep_latest
-from shoplake.sources.landed import PAYLOAD, readable
+from shoplake.operators.spread import spread_rows
+from shoplake.sources.landed import PAYLOAD, read_landed, readable
 from shoplake.sources.tables import read_table
 
 
@@ -141,11 +142,11 @@ def clean_stored_chats(conversation_store: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- folder readers
 
 def _details(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "chat_details")
+    return read_landed(spark, base_dir, "chat_details")
 
 
 def _exports(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "chat_exports")
+    return read_landed(spark, base_dir, "chat_exports")
 
 
 def flatten_details_query(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -209,4 +210,4 @@ def keep_latest_conversations_query(spark: SparkSession, base_dir: str) -> DataF
 
 
 def clean_html_query(spark: SparkSession, base_dir: str) -> DataFrame:
-    return clean_stored_chats(read_table(spark, base_dir, "conversation_store"))
+    return clean_stored_chats(spread_rows(read_table(spark, base_dir, "conversation_store")))

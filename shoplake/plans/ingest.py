@@ -23,6 +23,7 @@ from shoplake.plans.incremental import DEFAULT_DEPARTMENT, DEFAULT_NOW, Window,
 from shoplake.plans.merges import ChatStores, merge_conversations, merge_tags, new_stores
 from shoplake.sinks.files import write_jsonl
 from shoplake.sinks.logs import append_run_log, log_frame
+from shoplake.sources.landed import read_landed
 from shoplake.sources.tables import read_table
 
 _log = logging.getLogger(__name__)
@@ -67,8 +68,8 @@ def ingest_run(spark: SparkSession, pages: DataFrame, details: DataFrame, export
 
 
 def _inputs(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    return (read_table(spark, base_dir, "listing_pages"), read_table(spark, base_dir, "chat_details"),
-            read_table(spark, base_dir, "chat_exports"))
+    return (read_table(spark, base_dir, "listing_pages"), read_landed(spark, base_dir, "chat_details"),
+            read_landed(spark, base_dir, "chat_exports"))
 
 
 def backfill(spark: SparkSession, pages: DataFrame, details: DataFrame, exports: DataFrame,

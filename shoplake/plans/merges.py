@@ -24,7 +24,7 @@ from shoplake.sinks.files import write_jsonl
 from shoplake.sinks.logs import append_run_log
 from shoplake.sinks.staging import load_staging
 from shoplake.sinks.store import DayTable
-from shoplake.sources.landed import quarantined
+from shoplake.sources.landed import quarantined, read_landed
 from shoplake.sources.tables import read_table
 from pyspark.sql import types as T
 
@@ -143,7 +143,7 @@ def merge_all(spark: SparkSession, details: DataFrame, exports: DataFrame, store
 # ---------------------------------------------------------------- whole-job queries
 
 def _landed(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, base_dir, "chat_details"), read_table(spark, base_dir, "chat_exports")
+    return read_landed(spark, base_dir, "chat_details"), read_landed(spark, base_dir, "chat_exports")
 
 
 def merge_tags_job_query(spark: SparkSession, base_dir: str) -> DataFrame:

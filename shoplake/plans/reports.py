@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shoplake.functions.timefmt import local_date
 from shoplake.plans.incremental import listing_items
-from shoplake.sources.landed import with_payload
+from shoplake.sources.landed import read_landed, with_payload
 from shoplake.sources.tables import read_table
 
 
@@ -109,8 +109,8 @@ def conversation_with_tags_query(spark: SparkSession, base_dir: str) -> DataFram
 
 def missing_payloads_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return missing_payloads(read_table(spark, base_dir, "listing_pages"),
-                            read_table(spark, base_dir, "chat_details"),
-                            read_table(spark, base_dir, "chat_exports"))
+                            read_landed(spark, base_dir, "chat_details"),
+                            read_landed(spark, base_dir, "chat_exports"))
 
 
 def lagos_date_label_query(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -11,15 +11,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.functions import json as J
+from shoplake.operators.spread import spread_rows
 from shoplake.sources.tables import read_table
 
 PAYLOAD = "_payload"
 LANDED_SOURCES = ("chat_details", "chat_exports")
 
 
+def read_landed(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """Landed table ``name`` of ``base_dir``, spread over the cluster's cores for parsing."""
+    return spread_rows(read_table(spark, base_dir, name))
+
+
 def with_payload(landed: DataFrame) -> DataFrame:
-    """Add the parsed body (VARIANT) and the readability flag ``_readable``."""
-    parsed = landed.withColumn(PAYLOAD, J.parse(F.col("body")))
+    """Add the parsed body (VARIANT) and the readability flag ``_readable``.
+
+    Each body is parsed once.  The parse comes out of a one-row generator (``inline`` of a
+    one-element array), which filters on readability cannot be pushed below: pushed down,
+    they would parse every body a second time, and do it ahead of any spreading of the rows.
+    """
+    parsed = landed.select("*", F.inline(F.array(F.struct(J.parse(F.col("body")).alias(PAYLOAD)))))
     return parsed.withColumn("_readable", J.is_object(F.col("body"), F.col(PAYLOAD)))
 
 
@@ -58,9 +69,9 @@ def counters(landed: DataFrame, source: str) -> DataFrame:
 
 
 def payload_quarantine_query(spark: SparkSession, base_dir: str) -> DataFrame:
-    return payload_quarantine(read_table(spark, base_dir, "chat_details"), read_table(spark, base_dir, "chat_exports"))
+    return payload_quarantine(read_landed(spark, base_dir, "chat_details"), read_landed(spark, base_dir, "chat_exports"))
 
 
 def run_counters_query(spark: SparkSession, base_dir: str) -> DataFrame:
-    parts = [counters(read_table(spark, base_dir, s), s) for s in LANDED_SOURCES]
+    parts = [counters(read_landed(spark, base_dir, s), s) for s in LANDED_SOURCES]
     return parts[0].unionByName(parts[1])
