@@ -64,3 +64,33 @@ def test_first_in_order(spark):
         n, c = expected.get(r[0], (r[2], 0))
         expected[r[0]] = (n, c + 1)
     assert got == expected
+
+
+def _bunched_rows(seed: int):
+    """A hot key with a few rows spread over a year and most rows inside one hour."""
+    rnd = random.Random(seed)
+    rows = []
+    for i in range(300):
+        if i < 10:
+            t = BASE + dt.timedelta(days=rnd.randrange(365))
+        elif i < 290:
+            t = BASE + dt.timedelta(days=200, seconds=rnd.randrange(3600))
+        else:
+            t = BASE + dt.timedelta(days=100)  # one instant shared by several rows
+        rows.append(("hot" if i % 10 else f"k{i % 3}", t, i, rnd.choice(["a", "b", None])))
+    return rows
+
+
+def test_next_in_order_splits_bunched_chunks(spark):
+    from shoplake.operators.sequence import _hot_key_table, _split_overfull
+
+    rows = _bunched_rows(5)
+    df = spark.createDataFrame(rows, "k string, t timestamp, n long, v string")
+    t_us = F.unix_micros(F.col("t"))
+    hot = _hot_key_table(df, "k", t_us, 20, 100)
+    assert hot is not None
+    assert len(_split_overfull(df.select("k", "t"), "k", t_us, hot, 20)) >= 1
+    for chunk in (4, 20, 1_000_000):
+        got = next_in_order(df, "k", "t", "n", ["v"], rows_per_chunk=chunk).collect()
+        assert len(got) == len(rows)
+        assert {r.n: (r.next_v, r.next_t) for r in got} == _brute(rows)
