@@ -16,14 +16,15 @@ def connected(links: DataFrame) -> DataFrame:
     back, and a hub's rows are an ordinary skewed join key, which adaptive execution splits.
     """
     edges = stored(links.filter("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(), "links")
+    before = None
     while True:
+        state = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first()
+        if state == before:
+            return edges.select(F.col("u").alias("node"), F.col("v").alias("root"))
+        before = state
         both = edges.union(edges.select("v", "u"))
         least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
         large = both.filter("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         lowest = large.groupBy("u").agg(F.min("v").alias("m"))
         small = large.join(lowest, "u").filter("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        after = stored(small.union(lowest.select("u", "m")).distinct(), "links")
-        state = [df.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first() for df in (edges, after)]
-        if state[0] == state[1]:
-            return after.select(F.col("u").alias("node"), F.col("v").alias("root"))
-        edges = after
+        edges = stored(small.union(lowest.select("u", "m")).distinct(), "links")

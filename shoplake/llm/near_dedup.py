@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplake.llm.components import connected
@@ -32,8 +32,8 @@ from shoplake.sources.tables import read_table
 
 WORDS = 4
 MIN_PERCENT = 80
-# 32 bands of 5 places: a pair of similarity 0.8 misses all bands about three times in a million.
-BANDS, PLACES = 32, 5
+# 24 bands of 5 places: a pair of similarity 0.8 misses all bands about seven times in 100,000.
+BANDS, PLACES = 24, 5
 SKETCH = BANDS * PLACES
 
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -61,7 +61,8 @@ def shingle_sets(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         for word in words[first[row]:first[row + 1]]:
             whole = mix(whole + word)
         hashes, owners = np.append(hashes, whole), np.append(owners, row)
-    keys = np.unique((owners.astype(np.uint64) << _ROW_BITS) | (hashes >> (np.uint64(64) - _ROW_BITS)))
+    keys = np.sort((owners.astype(np.uint64) << _ROW_BITS) | (hashes >> (np.uint64(64) - _ROW_BITS)))
+    keys = keys[np.concatenate([[True], keys[1:] != keys[:-1]])] if len(keys) else keys
     owners = (keys >> _ROW_BITS).astype(np.int64)
     return keys & ((np.uint64(1) << _ROW_BITS) - np.uint64(1)), np.searchsorted(owners, np.arange(len(texts) + 1))
 
@@ -116,49 +117,63 @@ def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(
                 [kept.column(0), kept.column(1), pa.array(set_names(hashes, begins), pa.binary()), pa.array(np.diff(begins), pa.int64()),
                  _arrays(bands[full].ravel(), np.concatenate([[0], np.cumsum(full * BANDS)]))],
-                ["doc_id", "text_key", "node", "n_shingles", "bands"])
+                ["doc_id", "text_key", "name", "n_shingles", "bands"])
 
 
 def _with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for texts in passes(batch.column(0)):
+        for texts in passes(batch.column(1)):
             hashes, begins = shingle_sets(texts)
-            yield pa.RecordBatch.from_arrays([pa.array(set_names(hashes, begins), pa.binary()), _arrays(hashes, begins)], ["node", "shingles"])
+            yield pa.RecordBatch.from_arrays([batch.column(0).slice(texts.first_row, len(texts)), _arrays(hashes, begins)], ["node", "shingles"])
 
 
-def similar(pairs: DataFrame, docs: DataFrame, members: DataFrame) -> DataFrame:
+def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Those of the node pairs (a, b) whose full sets are similar enough."""
-    sizes = members.groupBy("node").agg(F.max("n_shingles").alias("n"), F.min_by(F.struct("doc_id", "text_key"), "text_key").alias("of"))
-    of = {side: sizes.select(F.col("node").alias(side), F.col("n").alias(f"n_{side}"), F.col("of").alias(f"of_{side}")) for side in "ab"}
-    near = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * MIN_PERCENT
-    pairs = stored(pairs.join(of["a"], "a").join(of["b"], "b").filter(near), "pairs")
-    wanted = pairs.select("of_a.*").union(pairs.select("of_b.*")).distinct()
-    sets = stored(keep_rows(docs.select("doc_id", "text"), wanted).select("text").mapInArrow(_with_sets, "node binary, shingles array<bigint>"), "sets")
-    both = (pairs.select("a", "b").join(sets.withColumnsRenamed({"node": "a", "shingles": "x"}), "a")
+    both = (pairs.join(sets.withColumnsRenamed({"node": "a", "shingles": "x"}), "a")
             .join(sets.withColumnsRenamed({"node": "b", "shingles": "y"}), "b"))
     shared = F.size(F.array_intersect("x", "y"))
     return both.filter(shared * 100 >= (F.size("x") + F.size("y") - shared) * MIN_PERCENT).select("a", "b")
 
 
+def _near_in_size(n: str, m: str) -> Column:
+    """Sets of other sizes can't be similar enough, whatever they hold."""
+    return F.least(n, m) * 100 >= F.greatest(n, m) * MIN_PERCENT
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """A row per document: doc_id, text_key, n_shingles, and the smallest doc_id of its component."""
     small_batches(docs.sparkSession)
-    members = stored(docs.select("doc_id", text_key().alias("text_key"), "text")
-                     .mapInArrow(_sketched, "doc_id bigint, text_key bigint, node binary, n_shingles bigint, bands array<bigint>"), "sketches")
-    in_band = members.filter("node is not null").select("node", F.explode("bands").alias("band")).distinct()
+    sketched = stored(docs.select("doc_id", text_key().alias("text_key"), "text")
+                      .mapInArrow(_sketched, "doc_id bigint, text_key bigint, name binary, n_shingles bigint, bands array<bigint>")
+                      .withColumn("row", F.monotonically_increasing_id()), "sketches")
+    # A node stands for all documents with one set and has the number of the first of their rows.
+    nodes = sketched.filter("name is not null").groupBy("name").agg(F.min("row").alias("node"))
+    members = stored(sketched.join(nodes, "name", "left").drop("name"), "members")
+
+    heads = members.filter("row = node")
+    in_band = heads.select("node", F.col("n_shingles").alias("n"), F.explode("bands").alias("band"))
     ends = in_band.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low != high")
     buckets = stored(in_band.join(ends, "band"), "buckets")
-    stars = buckets.select(F.col("low").alias("a"), F.col("node").alias("b")).union(buckets.select("node", "high")).filter("a != b").distinct()
-    links = stored(similar(stars, docs, members), "similar")
+    shared = heads.join(buckets.select("node").distinct(), "node", "left_semi").select("node", "doc_id", "text_key")
+    texts = docs.select(F.col("doc_id").alias("id"), text_key().alias("key"), "text")
+    sets = stored(texts.join(shared, texts.id.eqNullSafe(shared.doc_id) & (texts.key == shared.text_key))
+                  .select("node", "text").mapInArrow(_with_sets, "node bigint, shingles array<bigint>"), "sets")
+
+    sizes = buckets.select(F.col("node").alias("end"), F.col("n").alias("n_end")).distinct()
+    stars = (buckets.select("node", "n", F.explode(F.array("low", "high")).alias("end")).filter("node != end").distinct()
+             .join(sizes, "end").filter(_near_in_size("n", "n_end"))
+             .select(F.least("node", "end").alias("a"), F.greatest("node", "end").alias("b")).distinct())
+    links = stored(similar(stars, sets), "similar")
     roots = connected(links)
-    placed = buckets.join(roots, "node", "left").select("band", "node", F.coalesce("root", "node").alias("root"))
+    placed = buckets.select("band", "node", "n").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     split = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low != high").select("band")
     apart = stored(placed.join(split, "band", "left_semi"), "apart")
-    rest = (apart.withColumnsRenamed({"node": "a", "root": "root_a"}).join(apart.withColumnsRenamed({"node": "b", "root": "root_b"}), "band")
-            .filter("root_a < root_b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().join(stars, ["a", "b"], "left_anti"))
-    more = stored(similar(rest, docs, members), "similar")
+    other = apart.select("band", F.col("node").alias("node_b"), F.col("n").alias("n_b"), F.col("root").alias("root_b"))
+    rest = (apart.join(other, "band").filter((F.col("root") < F.col("root_b")) & _near_in_size("n", "n_b"))
+            .select(F.least("node", "node_b").alias("a"), F.greatest("node", "node_b").alias("b")).distinct().join(stars, ["a", "b"], "left_anti"))
+    more = stored(similar(rest, sets), "similar")
     if not more.isEmpty():
-        roots = connected(links.union(more))
+        roots = connected(roots.toDF("a", "b").union(more))
     rooted = members.drop("bands").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     first = rooted.filter("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return rooted.join(first, "root", "left").select("doc_id", "text_key", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "root")
