@@ -43,7 +43,7 @@ def byte_letters() -> dict[str, int]:
 
 
 class PairTree:
-    """Merge keys of adjacent pairs at the leaves, the smallest of each subtree above them."""
+    """Merge keys of adjacent pairs at the leaves, the smallest of each subtree above them, of all at ``least[1]``."""
 
     def __init__(self, keys: list[int]):
         self.size = 1 << max(len(keys) - 1, 0).bit_length()
@@ -51,9 +51,6 @@ class PairTree:
         for k in range(self.size - 1, 0, -1):
             self.least[k] = min(self.least[2 * k], self.least[2 * k + 1])
 
-    def root(self) -> int:
-        return self.least[1]
-
     def set(self, leaf: int, key: int) -> None:
         least, k = self.least, leaf + self.size
         least[k] = key
@@ -74,10 +71,9 @@ class Codec(dict):
         letters, vocab = byte_letters(), spec["model"]["vocab"]
         self.words = {i: bytes(letters[c] for c in token) for token, i in vocab.items()}
         self.of_byte = [vocab[c] for c, _ in sorted(letters.items(), key=lambda x: x[1])]
-        self.merges = {}
-        for rank, merge in enumerate(spec["model"]["merges"]):
-            a, b = merge.split(" ") if isinstance(merge, str) else merge
-            self.merges[vocab[a], vocab[b]] = rank, vocab[a + b]
+        merges = [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]
+        self.ranks = {(vocab[a], vocab[b]): rank for rank, (a, b) in enumerate(merges)}
+        self.made = [vocab[a + b] for a, b in merges]
         added = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.words |= {i: content.encode() for content, i in added.items()}
         self.added = {content: struct.pack("<I", i) for content, i in added.items()}
@@ -86,25 +82,26 @@ class Codec(dict):
 
     def merged(self, data: bytes) -> list[int]:
         """Token ids of one piece."""
-        ids, n, merges = [self.of_byte[b] for b in data], len(data), self.merges
-
-        def key(a: int, b: int) -> int:
-            found = merges.get((ids[a], ids[b])) if b < n else None
-            return found[0] * n + a if found else _NO_MERGE
-
-        tree = PairTree([key(k, k + 1) for k in range(n - 1)])
+        n, ranks = len(data), self.ranks.get
+        ids = [self.of_byte[b] for b in data]
+        found = map(ranks, zip(ids, ids[1:]))
+        tree = PairTree([_NO_MERGE if rank is None else rank * n + k for k, rank in enumerate(found)])
         before, after = list(range(-1, n - 1)), list(range(1, n + 1))
-        while (least := tree.root()) != _NO_MERGE:
-            a = least % n
+        while (least := tree.least[1]) != _NO_MERGE:
+            rank, a = divmod(least, n)
             b = after[a]
-            ids[a], ids[b] = merges[ids[a], ids[b]][1], -1
-            after[a] = after[b]
-            if after[b] < n:
-                before[after[b]] = a
+            c = after[a] = after[b]
+            ids[a], ids[b] = self.made[rank], -1
+            if c < n:
+                before[c] = a
                 tree.set(b, _NO_MERGE)
-            tree.set(a, key(a, after[a]))
-            if before[a] >= 0:
-                tree.set(before[a], key(before[a], a))
+                rank = ranks((ids[a], ids[c]))
+                tree.set(a, _NO_MERGE if rank is None else rank * n + a)
+            else:
+                tree.set(a, _NO_MERGE)
+            if (z := before[a]) >= 0:
+                rank = ranks((ids[z], ids[a]))
+                tree.set(z, _NO_MERGE if rank is None else rank * n + z)
         return [i for i in ids if i >= 0]
 
     def __missing__(self, piece: str) -> bytes:

@@ -71,8 +71,13 @@ def test_mixture_repeats_whole_rows(make_docs, monkeypatch):
     found = mixed.collect()
     assert Counter(r.doc_id for r in found) == +drawn
     assert {tuple(r)[:5] for r in found} <= set(rows)
-    words = Counter()
-    for r in found:
-        words[r.shard] += len(r.text.split())
-    assert len(words) >= 8 and max(words.values()) < 4 * min(words.values())
     assert mixing.mixture(docs.limit(0)).count() == 0
+
+
+def test_shards_share_the_drawn_blocks_evenly(spark):
+    blocks = spark.createDataFrame([(s, b, 14 + b, 2054, t) for s, t in (("a", 5200.0), (None, 700.0)) for b in range(52)],
+                                   "source string, block bigint, words bigint, source_size bigint, target double")
+    rows = mixing.drawn_blocks(blocks, 8).collect()
+    per_shard = Counter(shard for r in rows for shard in r.shards)
+    assert len(per_shard) == 8 and max(per_shard.values()) - min(per_shard.values()) <= 1
+    assert {len(r.shards) - r.whole for r in rows} <= {0, 1}
