@@ -8,7 +8,8 @@ is confirmed when most of a template of that family stands in the paragraph.
 
 Training uses the templates with words left out, and the paragraphs of about SAMPLE_DOCS documents,
 labelled by template comparison alone.  Everything, training included, is DataFrame work on
-the JVM.  Every paragraph of every document is classified.
+the JVM.  Paragraphs without any of the words that hold the templates together can't be confirmed
+whatever the classifier says, and are set aside first.
 
 Defined results: a NULL or blank text has no notices; a document with several notices has all
 their families; equal rows are judged alike; an empty table gives an empty result.
@@ -16,6 +17,9 @@ their families; equal rows are judged alike; an empty table gives an empty resul
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
@@ -78,6 +82,23 @@ def closest(pairs: str, known: list[tuple[int, list[str]]], family: Column | Non
     return F.array_max(F.array(*each))
 
 
+def telling_words(known: list[tuple[int, list[str]]]) -> list[str]:
+    """Words of which every paragraph that can be confirmed has at least one."""
+    chosen: set[str] = set()
+    for _, parts in known:
+        pairs = {tuple(p.split(" ")) for p in parts}
+        for word in sorted({w for p in pairs for w in p}, key=lambda w: (-len(w), w)):
+            if sum(not chosen & set(p) for p in pairs) < LEAST_SHARE * len(pairs):
+                break
+            chosen.add(word)
+    return sorted(chosen)
+
+
+def has_one_of(text: str, words: list[str]) -> Column:
+    lower = F.lower(text)
+    return reduce(or_, (F.contains(lower, F.lit(w)) for w in words))
+
+
 def _scored(rows: DataFrame, counts: CountVectorizerModel, model: LogisticRegressionModel) -> DataFrame:
     """Add the best family and its probability."""
     chances = model.transform(counts.transform(rows)).withColumn("chances", vector_to_array("probability"))
@@ -112,7 +133,8 @@ def licence_notices(docs: DataFrame) -> DataFrame:
     """The confirmed notices: doc_id, line, paragraph, family, probability and the share of the template that it holds."""
     counts, model, least = trained(docs)
     known = [(r["family"], r["pairs"]) for r in templates(docs.sparkSession).collect()]
-    rows = paragraphs(docs, "doc_id").withColumn("pairs", word_pairs(F.col("paragraph")))
+    words = telling_words(known)
+    rows = paragraphs(docs.filter(has_one_of("text", words)), "doc_id").filter(has_one_of("paragraph", words)).withColumn("pairs", word_pairs(F.col("paragraph")))
     found = _scored(rows, counts, model).filter(F.col("best.chance") > least)
     confirmed = found.withColumn("share", closest("pairs", known, F.col("best.family"))["share"]).filter(F.col("share") >= LEAST_SHARE)
     names = F.array(*map(F.lit, FAMILIES))

@@ -225,5 +225,6 @@ def personal_data_query(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data of every document: how much the patterns find of each kind, and all spans."""
     rows = personal_data(read_table(spark, folder, "documents"), "doc_id")
     base = F.filter("spans", lambda s: ~s["added"])
-    return rows.select("doc_id", *(F.size(F.filter(base, lambda s, k=k: s["kind"] == k)).cast("bigint").alias(f"n_{kind}") for k, kind in enumerate(KINDS)),
+    kinds = F.transform(base, lambda s: s["kind"])
+    return rows.select("doc_id", *((F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("bigint").alias(f"n_{kind}") for k, kind in enumerate(KINDS)),
                        F.sha2(named(base), 256).alias("base_sha256"), named(F.col("spans")).alias("spans"))

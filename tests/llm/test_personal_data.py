@@ -5,6 +5,7 @@ All addresses and numbers are made up.
 
 from __future__ import annotations
 
+import hashlib
 import itertools
 import re
 
@@ -46,3 +47,12 @@ def test_other_mentions_are_added(make_docs, prose):
     assert found[101] == found[102] == found[103] == []
     assert all(len(found[k]) == 1 and not found[k][0].added for k in range(40))
     assert pd_.personal_data(make_docs(rows).limit(0), "doc_id").count() == 0
+
+
+def test_query_counts_each_kind(make_docs, tmp_path, spark):
+    make_docs(list(enumerate(TEXTS))).write.parquet(str(tmp_path / "documents.parquet"))
+    for r in pd_.personal_data_query(spark, str(tmp_path)).collect():
+        spans = [(pd_.KINDS[k], s, e) for s, k, e in pd_.matched(TEXTS[r.doc_id] or "")]
+        joined = ",".join(f"{k}:{s}:{e}" for k, s, e in spans)
+        assert (r.n_email, r.n_ip, r.n_card, r.n_phone) == tuple(sum(s[0] == k for s in spans) for k in pd_.KINDS)
+        assert r.base_sha256 == hashlib.sha256(joined.encode()).hexdigest() and set(joined.split(",")) <= set(r.spans.split(","))
