@@ -35,7 +35,9 @@ from shoplake.sources.tables import read_table
 LENGTH = 50
 ANCHOR = 16
 STEP = 8
-SORTED_BYTES = 4 << 20  # contexts that are sorted together, unless one anchor has more
+SORTED_BYTES = 8 << 20  # contexts that are settled together
+SETTLED = -(1 << 62)
+NO_ID = -(1 << 63)  # stands for NULL
 
 _PLACE_BITS = np.uint64(26)
 _PLACES = (np.uint64(1) << _PLACE_BITS) - np.uint64(1)
@@ -132,53 +134,64 @@ def equal_strings(data: np.ndarray) -> np.ndarray:
             return bucket[:n]
 
 
-def earliest(anchors: np.ndarray, ids: np.ndarray, found: list[bytes]) -> list[np.ndarray]:
-    """For each different context (with its smallest document), the smallest document that holds the string from each start."""
-    sizes = np.array([len(c) for c in found])
-    least = [np.full(size - LENGTH + 1, i) for size, i in zip(sizes, ids, strict=True)]
-    several = np.flatnonzero(np.isin(anchors, (u := np.unique(anchors, return_counts=True))[0][u[1] > 1]))
+def _settled(anchors: np.ndarray, ids: np.ndarray, starts: np.ndarray, found: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    """Spans of the strings that a smaller document holds, as rows of (id, begin, end), and the first row of each context.
+
+    The rows are sorted by anchor and document, and hold all of their anchors' contexts.
+    """
+    coded = found.dictionary_encode()
+    place = coded.indices.to_numpy()
+    first = np.unique(place, return_index=True)[1]
+    sizes = np.diff(np.frombuffer(coded.dictionary.buffers()[1], np.int32, len(first) + 1, 4 * coded.dictionary.offset)).astype(np.int64)
+    # Between least and most lies the smallest document that holds a context's string, for all its strings.
+    least, most = ids[first].copy(), ids[first].copy()
+    different, counts = np.unique(anchors[first], return_counts=True)
+    several = np.flatnonzero(np.isin(anchors[first], different[counts > 1]))
+    detail = np.full(len(first), -1)
     if len(several):
-        data = np.frombuffer(b"".join(found[k] for k in several), np.uint8)
-        begins = np.cumsum(sizes[several]) - sizes[several]
-        starts = np.concatenate([np.arange(b, b + s - LENGTH + 1) for b, s in zip(begins, sizes[several], strict=True)])
-        bucket, owner = equal_strings(data)[starts], np.repeat(ids[several], sizes[several] - LENGTH + 1)
-        smallest = np.full(len(data), np.iinfo(np.int64).max)
-        np.minimum.at(smallest, bucket, owner)
-        for k, part in zip(several, np.split(smallest[bucket], np.cumsum(sizes[several] - LENGTH + 1)[:-1]), strict=True):
-            least[k] = part
-    return least
+        data = np.frombuffer(b"".join(coded.dictionary.take(pa.array(several)).to_pylist()), np.uint8)
+        n_strings = sizes[several] - LENGTH + 1
+        begins, at = np.cumsum(sizes[several]) - sizes[several], np.cumsum(n_strings) - n_strings
+        strings = np.arange(n_strings.sum()) + np.repeat(begins - at, n_strings)
+        bucket, smallest = equal_strings(data)[strings], np.full(len(data), np.iinfo(np.int64).max)
+        np.minimum.at(smallest, bucket, np.repeat(ids[first][several], n_strings))
+        holder = smallest[bucket]
+        least[several], most[several], detail[several] = np.minimum.reduceat(holder, at), np.maximum.reduceat(holder, at), at
+    every = ids > most[place]
+    spans = [np.stack([ids[every], starts[every], starts[every] + sizes[place[every]]], 1)]
+    for k in np.flatnonzero(~every & (ids > least[place])):
+        at, n = detail[place[k]], sizes[place[k]] - LENGTH + 1
+        again = np.flatnonzero(np.diff(np.concatenate([[0], holder[at:at + n] < ids[k], [0]])))
+        spans.append(np.stack([np.full(len(again) // 2, ids[k]), starts[k] + again[::2], starts[k] + again[1::2] - 1 + LENGTH], 1))
+    return np.concatenate(spans), first
 
 
 def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Spans of the strings that a smaller document holds, from contexts sorted by anchor and document."""
-    different: dict[tuple[int, bytes], int] = {}  # context to its place in firsts
-    firsts, rows, held = [], [], 0
-
-    def spans(upto: int | None) -> pa.RecordBatch:
-        """Settle all rows; keep the contexts of anchor ``upto``, whose rows go on."""
-        nonlocal different, firsts, rows, held
-        out = []
-        least = earliest(np.array([a for a, _ in different]), np.array(firsts), [c for _, c in different]) if rows else []
-        for place, i, start in rows:
-            again = np.flatnonzero(np.diff(np.concatenate([[0], least[place] < i, [0]])))
-            out += [(i, start + a, start + b - 1 + LENGTH) for a, b in zip(again[::2].tolist(), again[1::2].tolist(), strict=True)]
-        kept = [(key, first) for key, first in zip(different, firsts, strict=True) if key[0] == upto]
-        different, firsts, rows, held = {key: k for k, (key, _) in enumerate(kept)}, [f for _, f in kept], [], 0
-        return pa.RecordBatch.from_arrays([pa.array([s[k] for s in out], pa.int64()) for k in range(3)], ["id", "begin", "end"])
-
-    before = None
+    def settle(rows: pa.Table) -> tuple[pa.RecordBatch, pa.Table]:
+        anchors, ids, starts = (rows.column(k).to_numpy() for k in range(3))
+        spans, first = _settled(anchors, ids, starts, rows.column(3).combine_chunks())
+        spans = spans[spans[:, 1] >= 0]
+        # Of an anchor that goes on, its contexts so far are kept, with a start that says they are settled.
+        kept = rows.take(pa.array(np.sort(first[anchors[first] == anchors[-1]])))
+        return (pa.RecordBatch.from_arrays([pa.array(spans[:, k]) for k in range(3)], ["id", "begin", "end"]),
+                kept.set_column(2, "start", pa.array(np.full(len(kept), SETTLED))))
+
+    waiting = None
     for batch in batches:
-        for anchor, i, start, context in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            if held > SORTED_BYTES and (anchor != before or held > 4 * SORTED_BYTES):
-                yield spans(anchor)
-            place = different.setdefault((anchor, context), len(firsts))
-            if place == len(firsts):
-                firsts.append(i)
-                held += len(context)
-            held += 24
-            rows.append((place, i, start))
-            before = anchor
-    yield spans(None)
+        new = pa.Table.from_batches([batch])
+        waiting = pa.concat_tables([waiting, new]) if waiting else new
+        if waiting.nbytes > SORTED_BYTES:
+            anchors = waiting.column(0).to_numpy()
+            whole = int(np.searchsorted(anchors, anchors[-1]))
+            if whole:
+                yield settle(waiting.slice(0, whole))[0]
+                waiting = waiting.slice(whole)
+            elif waiting.column(2).to_numpy()[-1] != SETTLED:
+                spans, waiting = settle(waiting)
+                yield spans
+    if waiting:
+        yield settle(waiting)[0]
 
 
 def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -201,26 +214,26 @@ def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             counts.append(n)
             kept.append(rest)
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()), pa.array(counts, pa.int64()), pa.array(kept, pa.binary())],
-                                         ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+                                         ["id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
     """doc_id, n_bytes, n_removed, n_spans and the ``kept`` bytes of every row."""
     small_batches(docs.sparkSession)
-    rows = docs.select("doc_id", F.coalesce("doc_id", F.lit(-(1 << 63))).alias("id"), text_key().alias("text_key"), "text")
+    rows = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), text_key().alias("text_key"), "text")
     anchors = rows.select("text_key", "text").mapInArrow(_anchors, "anchor bigint, text_key bigint")
     shared = anchors.repartition("anchor").sortWithinPartitions("anchor", "text_key").mapInArrow(_shared, "anchor bigint, text_key bigint")
     per_text = shared.groupBy("text_key").agg(F.collect_set("anchor").alias("shared"))
     firsts = rows.groupBy("text_key", F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest")).agg(F.min("id").alias("id"))
     wanted = firsts.join(per_text, "text_key").select("id", "text_key", "shared")
-    around = rows.select("id", "text_key", "text").join(wanted, ["id", "text_key"]).select("id", "text", "shared").mapInArrow(
+    around = rows.join(wanted, ["id", "text_key"]).select("id", "text", "shared").mapInArrow(
         _around, "anchor bigint, id bigint, start bigint, context binary")
     spans = around.repartition("anchor").sortWithinPartitions("anchor", "id").mapInArrow(_repeats, "id bigint, begin bigint, end bigint")
     by_doc = spans.groupBy("id").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
-    first = firsts.select("id", "text_key", F.lit(False).alias("copy"))
-    joined = rows.join(first, ["id", "text_key"], "left").join(by_doc, "id", "left")
-    return joined.select("doc_id", "text", F.coalesce("copy", F.lit(True)), "spans").mapInArrow(
-        _without, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
+    cuts = firsts.join(by_doc, "id", "left").select("id", "text_key", F.lit(False).alias("copy"), "spans")
+    cut = rows.join(cuts, ["id", "text_key"], "left").select("id", "text", F.coalesce("copy", F.lit(True)), "spans").mapInArrow(
+        _without, "id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
+    return cut.select(F.nullif("id", F.lit(NO_ID)).alias("doc_id"), "n_bytes", "n_removed", "n_spans", "kept")
 
 
 def repeated_bytes_query(spark: SparkSession, folder: str) -> DataFrame:

@@ -40,12 +40,13 @@ def test_buckets_hold_equal_strings():
 
 def test_anchors_with_many_contexts_are_settled_in_parts(monkeypatch):
     rng = random.Random(6)
-    middle = bytes(rng.randrange(97, 123) for _ in range(60))
-    rows = [(k // 40, k % 40, 0, bytes([97 + rng.randrange(2)]) * 5 + middle[:rng.choice([50, 60])]) for k in range(120)]
+    middles = [bytes(rng.randrange(97, 123) for _ in range(60)) for _ in range(3)]
+    rows = [(k // 40, k % 40, 1000 * k, bytes([97 + rng.randrange(2)]) * 5 + middles[k // 40][:rng.choice([50, 60])]) for k in range(120)]
     batches = [pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows[k:k + 7], strict=True)], ["anchor", "id", "start", "context"]) for k in range(0, 120, 7)]
 
     def spans():
-        return sorted(tuple(r.values()) for b in rb._repeats(iter(batches)) for r in b.to_pylist())
+        found = [tuple(r.values()) for b in rb._repeats(iter(batches)) for r in b.to_pylist()]
+        return {(i, p) for i, begin, end in found for p in range(begin, end)}
 
     whole = spans()
     monkeypatch.setattr(rb, "SORTED_BYTES", 300)
