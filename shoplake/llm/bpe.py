@@ -30,7 +30,7 @@ from shoplake.sources.tables import read_table
 TOKENIZER_FILE = "byte_bpe_50k.json"
 # The split pattern of byte-level tokenizers; the letters after an apostrophe are English endings.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
-REMEMBERED = 500_000  # pieces a worker remembers before it starts afresh
+REMEMBERED = 1_000_000  # pieces a worker remembers before it starts afresh
 
 _NO_MERGE = 1 << 62
 
@@ -42,27 +42,6 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
 
 
-class PairTree:
-    """Merge keys of adjacent pairs at the leaves, the smallest of each subtree above them, of all at ``least[1]``."""
-
-    def __init__(self, keys: list[int]):
-        self.size = 1 << max(len(keys) - 1, 0).bit_length()
-        self.least = [_NO_MERGE] * self.size + keys + [_NO_MERGE] * (self.size - len(keys))
-        for k in range(self.size - 1, 0, -1):
-            self.least[k] = min(self.least[2 * k], self.least[2 * k + 1])
-
-    def set(self, leaf: int, key: int) -> None:
-        least, k = self.least, leaf + self.size
-        least[k] = key
-        while k > 1:
-            k >>= 1
-            left, right = least[2 * k], least[2 * k + 1]
-            new = left if left < right else right
-            if least[k] == new:
-                return
-            least[k] = new
-
-
 class Codec(dict):
     """A tokenizer's vocabulary and merges; as a mapping, the packed ids of each piece of text."""
 
@@ -81,27 +60,49 @@ class Codec(dict):
         self.cut = regex.compile(f"({names})") if added else None
 
     def merged(self, data: bytes) -> list[int]:
-        """Token ids of one piece."""
+        """Token ids of one piece.
+
+        ``least`` is the segment tree: the keys of adjacent pairs stand at its leaves, from ``size`` on, and
+        the smallest key of each subtree above them.  A key is rank * n + place.
+        """
         n, ranks = len(data), self.ranks.get
         ids = [self.of_byte[b] for b in data]
-        found = map(ranks, zip(ids, ids[1:]))
-        tree = PairTree([_NO_MERGE if rank is None else rank * n + k for k, rank in enumerate(found)])
+        if n == 1:
+            return ids
+        size = 1 << (n - 2).bit_length()
+        least = [_NO_MERGE] * (2 * size)
+        for k, pair in enumerate(zip(ids, ids[1:])):
+            if (rank := ranks(pair)) is not None:
+                least[size + k] = rank * n + k
+        for k in range(size - 1, 0, -1):
+            left, right = least[2 * k], least[2 * k + 1]
+            least[k] = left if left < right else right
         before, after = list(range(-1, n - 1)), list(range(1, n + 1))
-        while (least := tree.least[1]) != _NO_MERGE:
-            rank, a = divmod(least, n)
+        while least[1] != _NO_MERGE:
+            rank, a = divmod(least[1], n)
             b = after[a]
             c = after[a] = after[b]
             ids[a], ids[b] = self.made[rank], -1
+            changed = [a + size]
+            least[a + size] = _NO_MERGE
             if c < n:
                 before[c] = a
-                tree.set(b, _NO_MERGE)
-                rank = ranks((ids[a], ids[c]))
-                tree.set(a, _NO_MERGE if rank is None else rank * n + a)
-            else:
-                tree.set(a, _NO_MERGE)
+                least[b + size] = _NO_MERGE
+                changed.append(b + size)
+                if (rank := ranks((ids[a], ids[c]))) is not None:
+                    least[a + size] = rank * n + a
             if (z := before[a]) >= 0:
                 rank = ranks((ids[z], ids[a]))
-                tree.set(z, _NO_MERGE if rank is None else rank * n + z)
+                least[z + size] = _NO_MERGE if rank is None else rank * n + z
+                changed.append(z + size)
+            for k in changed:
+                while k > 1:
+                    k >>= 1
+                    left, right = least[2 * k], least[2 * k + 1]
+                    new = left if left < right else right
+                    if least[k] == new:
+                        break
+                    least[k] = new
         return [i for i in ids if i >= 0]
 
     def __missing__(self, piece: str) -> bytes:
