@@ -17,9 +17,19 @@ _PADDED_INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
 _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
-def parse(body: Column) -> Column:
-    """VARIANT of a JSON text; NULL when the text is not valid JSON (for example cut off)."""
-    return F.try_parse_json(body)
+def parse_enclosed(body: Column) -> Column:
+    """VARIANT of an array that holds a JSON text's value and a 0; see ``only_value``.
+
+    Spark's parser stops after the first value of a text.  Inside an array, what follows the
+    value breaks the array or changes its length.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), body, F.lit(",0]")))
+
+
+def only_value(enclosed: Column) -> Column:
+    """The value of a text that holds one JSON value and nothing else; NULL for any other text."""
+    alone = F.try_variant_get(enclosed, "$[1]", "string").eqNullSafe("0") & F.try_variant_get(enclosed, "$[2]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(enclosed, "$[0]", "variant"))
 
 
 def is_object(body: Column, parsed: Column) -> Column:

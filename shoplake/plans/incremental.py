@@ -33,10 +33,12 @@ def high_water_mark(tags: DataFrame, now: dt.datetime) -> DataFrame:
     )
 
 
-def incremental_window(tags: DataFrame, now: dt.datetime, tz: str = LOCAL_TZ) -> DataFrame:
+def incremental_window(tags: DataFrame, now: dt.datetime, tz: str = LOCAL_TZ, after: dt.datetime | None = None) -> DataFrame:
     """One row: from_time = mark + 1 ms, to_time = min(from_time + 1 day - 1 ms, now), both in epoch
-    ms as well, and label = the local date of from_time."""
-    frm = F.col("last_start_time") + _one_ms()
+    ms as well, and label = the local date of from_time.  With ``after``, the window starts after that
+    instant when the mark lies before it."""
+    mark = F.col("last_start_time")
+    frm = (F.greatest(mark, _instant(after)) if after else mark) + _one_ms()
     to = F.least(frm + F.expr("INTERVAL 1 DAY") - _one_ms(), _instant(now))
     return high_water_mark(tags, now).select(frm.alias("from_time"), to.alias("to_time")).select(
         "from_time", "to_time",
@@ -77,24 +79,25 @@ def yesterday_window(now: dt.datetime, tz: str = LOCAL_TZ) -> Window:
     return Window(start, end, day)
 
 
-def next_window(tags: DataFrame, now: dt.datetime, tz: str = LOCAL_TZ) -> Window:
+def next_window(tags: DataFrame, now: dt.datetime, tz: str = LOCAL_TZ, after: dt.datetime | None = None) -> Window:
     """The incremental window as Python values (one row); falls back to yesterday when it fails."""
     try:
-        row = incremental_window(tags, now, tz).first()
-        return Window(_utc(row["from_time"]), _utc(row["to_time"]), row["label"])
+        # As numbers: collected timestamps would be in the time zone of this machine.
+        row = incremental_window(tags, now, tz, after).select(F.unix_micros("from_time"), F.unix_micros("to_time"), "label").first()
+        return Window(_from_micros(row[0]), _from_micros(row[1]), row["label"])
     except Exception:  # an unreadable mark must not stop the daily run
         return yesterday_window(now, tz)
 
 
-def _utc(t: dt.datetime) -> dt.datetime:
-    return t.replace(tzinfo=dt.timezone.utc) if t.tzinfo is None else t.astimezone(dt.timezone.utc)
+def _from_micros(n: int) -> dt.datetime:
+    return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=n)
 
 
 # ------------------------------------------------------------------ listings
 
 def listing_items(pages: DataFrame) -> DataFrame:
     """One row per listing item: page_id, department_id, id (text), status, start_time (epoch ms)."""
-    parsed = pages.withColumn(PAYLOAD, J.parse(F.col("body")))
+    parsed = pages.withColumn(PAYLOAD, J.only_value(J.parse_enclosed(F.col("body"))))
     items = F.coalesce(F.try_variant_get(F.col(PAYLOAD), "$.data", "array<variant>"),
                        F.array().cast("array<variant>"))
     exploded = parsed.select("page_id", "department_id", F.explode(items).alias("_item"))

@@ -47,11 +47,13 @@ def land_run(spark: SparkSession, stores: ChatStores, window: Window, run_id: st
 
 
 def ingest_run(spark: SparkSession, pages: DataFrame, details: DataFrame, exports: DataFrame,
-               stores: ChatStores, department_id: str, now: dt.datetime) -> DataFrame:
-    """One incremental run for ``department_id``; returns its run log row (also appended)."""
+               stores: ChatStores, department_id: str, now: dt.datetime, after: dt.datetime | None = None) -> DataFrame:
+    """One incremental run for ``department_id``; returns its run log row (also appended).
+
+    With ``after``, the window starts later than that instant."""
     started = dt.datetime.now(dt.timezone.utc)
     run_id = f"run-{uuid.uuid4().hex[:12]}"
-    window = next_window(stores.tags.read(spark), now)
+    window = next_window(stores.tags.read(spark), now, after=after)
     listed = closed_in_window(pages, department_id, window.from_time, window.to_time)
     # Checkpointed: the id list drives several writes and must not be recomputed differently.
     listed = listed.checkpoint()
@@ -73,26 +75,24 @@ def _inputs(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame, D
 
 
 def backfill(spark: SparkSession, pages: DataFrame, details: DataFrame, exports: DataFrame,
-             stores: ChatStores, department_id: str, now: dt.datetime, max_runs: int = 366) -> DataFrame:
-    """Repeat runs, each window after the mark left by the previous one, until a run reaches ``now``
-    or finds no listed chats (the mark cannot advance).  One log row per run, in run order."""
-    rows = []
-    last_from = None
-    for _ in range(max_runs):
-        row = ingest_run(spark, pages, details, exports, stores, department_id, now).first()
+             stores: ChatStores, department_id: str, now: dt.datetime) -> DataFrame:
+    """Repeat runs, each window after the mark left by the previous run and after its window, until a
+    run reaches ``now`` or finds no listed chats.  One log row per run, in run order."""
+    rows, reached = [], None
+    end = now.replace(tzinfo=dt.timezone.utc) if now.tzinfo is None else now
+    while reached is None or reached < end:
+        row = ingest_run(spark, pages, details, exports, stores, department_id, now, reached).first()
         rows.append(tuple(row))
-        if row["num_conversations"] == 0 or _utc(row["to_time"]) >= _utc(now):
+        if row["num_conversations"] == 0:
             break
-        if last_from is not None and _utc(row["from_time"]) <= last_from:
-            break  # the mark did not move: the listed chats carry no later start
-        last_from = _utc(row["from_time"])
+        reached = row["to_time"].astimezone(dt.timezone.utc)  # collected in this machine's time zone
     return log_frame(spark, rows, schemas.RUN_LOG)
 
 
 def all_departments(spark: SparkSession, pages: DataFrame, details: DataFrame, exports: DataFrame,
                     stores: ChatStores, now: dt.datetime) -> DataFrame:
     """One run per department found on the listing pages, in ascending order; a failing
-    department is logged and does not stop the others."""
+    department gets a row with status ``failed`` and does not stop the others."""
     departments = [r[0] for r in pages.select("department_id").distinct().orderBy("department_id").collect()]
     rows = []
     for dept in departments:
@@ -100,13 +100,11 @@ def all_departments(spark: SparkSession, pages: DataFrame, details: DataFrame, e
             rows.append(tuple(ingest_run(spark, pages, details, exports, stores, dept, now).first()))
         except Exception as exc:  # keep going with the next department
             _log.error("run for %s failed: %s", dept, exc)
+            failed = (dt.datetime.now(dt.timezone.utc), dept, "failed", None, None, 0, None, None)
+            rows.append(tuple(append_run_log(spark, stores.run_log, [failed]).first()))
     return log_frame(spark, rows, schemas.RUN_LOG)
 
 
-def _utc(t: dt.datetime) -> dt.datetime:
-    return t.replace(tzinfo=dt.timezone.utc) if t.tzinfo is None else t.astimezone(dt.timezone.utc)
-
-
 # ---------------------------------------------------------------- folder readers
 
 def chat_ingest_run_query(spark: SparkSession, base_dir: str, department_id: str = DEFAULT_DEPARTMENT,

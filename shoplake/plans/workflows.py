@@ -104,7 +104,7 @@ def run_workflow(spark: SparkSession, name: str, inputs: Inputs, out_root: str,
         return Outcome(name, started, "Complete", n, f"written to {', '.join(s.target for s in sinks)}",
                        sinks[0].target)
     except Exception as exc:  # one failing workflow must not stop the others
-        return Outcome(name, started, "Failed", 0, f"{type(exc).__name__}: {exc}"[:1000], None)
+        return Outcome(name, started, "Failed", 0, f"{type(exc).__name__}: {exc}", None)
 
 
 def load_purchase_inputs(spark: SparkSession, base_dir: str, names: Sequence[str]) -> dict[str, DataFrame]:

@@ -35,8 +35,11 @@ def write_sink(df: DataFrame, sink: Sink) -> None:
     if sink.kind == "partitioned_path":
         if not sink.partition_by:
             raise ValueError("a partitioned sink needs partition columns")
-        # Whole-folder replacement: the result is a new snapshot of the answer.
-        writer.option("partitionOverwriteMode", "static").partitionBy(*sink.partition_by).save(sink.target)
+        # Folder names can't tell '' from NULL or '007' from 7, so that the files keep the columns
+        # and copies of them name the folders.  The whole folder is replaced by the new snapshot.
+        parts = {f"{c}_part": df[c] for c in sink.partition_by}
+        writer = df.withColumns(parts).write.format(sink.fmt).mode("overwrite").options(**sink.options)
+        writer.option("partitionOverwriteMode", "static").partitionBy(*parts).save(sink.target)
     elif sink.kind == "path":
         writer.save(sink.target)
     else:

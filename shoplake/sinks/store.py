@@ -21,8 +21,6 @@ from pyspark.sql import types as T
 from shoplake.operators.upsert import upsert
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-# Day partitions touched by one merge are collected to the driver; at most this many.
-MAX_TOUCHED_DAYS = 20_000
 
 
 def path_exists(spark: SparkSession, location: str) -> bool:
@@ -142,13 +140,8 @@ class DayTable:
         incoming = spark.read.schema(self.stored_schema).parquet(f"{staging}/incoming")
         current = self.read(spark)
         replaced_days = current.join(incoming.select(key).filter(F.col(key).isNotNull()), key, "left_semi")
-        touched = (
-            incoming.select(self.day_col).union(replaced_days.select(self.day_col)).distinct()
-            .limit(MAX_TOUCHED_DAYS + 1).collect()
-        )
-        if len(touched) > MAX_TOUCHED_DAYS:
-            raise RuntimeError(f"merge into {self.name} touches more than {MAX_TOUCHED_DAYS} days")
-        days = [r[0] for r in touched]
+        # One row for each day of the calendar at most, however many rows there are.
+        days = [r[0] for r in incoming.select(self.day_col).union(replaced_days.select(self.day_col)).distinct().collect()]
         if not days:
             return
         known = [d for d in days if d is not None]

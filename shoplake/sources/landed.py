@@ -30,7 +30,8 @@ def with_payload(landed: DataFrame) -> DataFrame:
     one-element array), which filters on readability cannot be pushed below: pushed down,
     they would parse every body a second time, and do it ahead of any spreading of the rows.
     """
-    parsed = landed.select("*", F.inline(F.array(F.struct(J.parse(F.col("body")).alias(PAYLOAD)))))
+    parsed = landed.select("*", F.inline(F.array(F.struct(J.parse_enclosed(F.col("body")).alias("_enclosed")))))
+    parsed = parsed.withColumn(PAYLOAD, J.only_value(F.col("_enclosed"))).drop("_enclosed")
     return parsed.withColumn("_readable", J.is_object(F.col("body"), F.col(PAYLOAD)))
 
 
