@@ -8,8 +8,8 @@ documents about as often as their sets do, with concentration bounds.
 
 Documents with the same set are one node from there on.  Nodes that agree on a whole band
 share a bucket.  Each is compared with the bucket's smallest and largest node; what these
-comparisons leave in different components is then compared in full.  A link counts when the
-sets' Jaccard similarity is at least 0.8, counted on all shingles.
+comparisons leave in different components is then compared by its differences from the middle of
+its group.  A link counts when the sets' Jaccard similarity is at least 0.8, counted on all shingles.
 
 Defined results: with fewer than four words the whole sequence is the only shingle; a NULL,
 empty or blank text has no shingles and is linked with nothing; A-Z match a-z; a NULL doc_id
@@ -35,6 +35,8 @@ MIN_PERCENT = 80
 # 24 bands of 5 places: a pair of similarity 0.8 misses all bands about seven times in 100,000.
 BANDS, PLACES = 24, 5
 SKETCH = BANDS * PLACES
+# Sets are similar enough when their differences cost no more than the members of both allow.
+DIFFERENCE_COSTS, MEMBER_ALLOWS = 100 + MIN_PERCENT, 100 - MIN_PERCENT
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -124,15 +126,19 @@ def _with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for texts in passes(batch.column(1)):
             hashes, begins = shingle_sets(texts)
-            yield pa.RecordBatch.from_arrays([batch.column(0).slice(texts.first_row, len(texts)), _arrays(hashes, begins)], ["node", "shingles"])
+            yield pa.RecordBatch.from_arrays([batch.column(0).slice(texts.first_row, len(texts)), _arrays(hashes, begins)], ["node", "members"])
 
 
 def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of the node pairs (a, b) whose full sets are similar enough."""
-    both = (pairs.join(sets.withColumnsRenamed({"node": "a", "shingles": "x"}), "a")
-            .join(sets.withColumnsRenamed({"node": "b", "shingles": "y"}), "b"))
-    shared = F.size(F.array_intersect("x", "y"))
-    return both.filter(shared * 100 >= (F.size("x") + F.size("y") - shared) * MIN_PERCENT).select("a", "b")
+    """Those of the node pairs (a, b) whose sets are similar enough.
+
+    ``sets`` has each node, the size n of its set, and its members, or in their place its differences
+    from a set that both nodes of a pair are held against: two sets differ where those do.
+    """
+    both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("members").alias("x")), "a")
+            .join(sets.select(F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("members").alias("y")), "b"))
+    differences = F.size("x") + F.size("y") - 2 * F.size(F.array_intersect("x", "y"))
+    return both.filter(differences * DIFFERENCE_COSTS <= (F.col("n_a") + F.col("n_b")) * MEMBER_ALLOWS).select("a", "b")
 
 
 def _near_in_size(n: str, m: str) -> Column:
@@ -140,6 +146,47 @@ def _near_in_size(n: str, m: str) -> Column:
     return F.least(n, m) * 100 >= F.greatest(n, m) * MIN_PERCENT
 
 
+def links_across(groups: DataFrame, sets: DataFrame) -> DataFrame:
+    """Enough links (a, b) to join all roots of a group that have similar sets; ``groups`` is (group, node, root).
+
+    Many sets may resemble each other a little less than it takes.  To tell them apart without comparing
+    all pairs, each is held against the group's middle: the shingles that over half of its sets have.
+    A set's slack is what its size allows less what its differences from the middle cost.
+
+    * Two sets whose slack adds up to zero or more are similar, and each of them is so with the set of
+      most slack.  Links to that one set stand for all of these.
+    * Any other similar sets must share differences, the more the less slack they have.  So they share one
+      after which both have enough left, with the rarest first.  Only pairs that meet there are compared.
+    """
+    full = stored(groups.join(sets, "node"), "grouped")
+    counts = full.select("group", F.explode("members").alias("s")).groupBy("group", "s").count()
+    sizes = groups.groupBy("group").agg(F.count("*").alias("sets"))
+    middle = counts.join(sizes, "group").filter("2 * count > sets").groupBy("group").agg(F.collect_list("s").alias("middle"))
+    held = (full.join(middle, "group", "left").withColumn("middle", F.coalesce("middle", F.array().cast("array<bigint>")))
+            .withColumn("members", F.concat(F.array_except("members", "middle"), F.array_except("middle", "members"))).drop("middle")
+            .withColumn("slack", F.col("n") * MEMBER_ALLOWS - F.size("members") * DIFFERENCE_COSTS))
+    held = stored(held, "differences")
+    best = held.groupBy("group").agg(F.max(F.struct("slack", "node", "root")).alias("best"))
+    sure = F.col("slack") + F.col("best.slack") >= 0
+    held = held.join(best, "group")
+    certain = held.filter(sure & (F.col("node") != F.col("best.node"))).select(F.least("node", "best.node").alias("a"), F.greatest("node", "best.node").alias("b"))
+
+    own = ["group", "node", "root", "n", "slack", "most"]
+    differences = held.withColumn("root", F.when(sure, F.col("best.root")).otherwise(F.col("root"))).withColumn("most", F.col("best.slack")).select(*own, F.explode("members").alias("s"))
+    shared = differences.groupBy("group", "s").agg(F.count("*").alias("count"), F.min("root").alias("low"), F.max("root").alias("high")).filter("low != high")
+    ranked = (differences.join(shared.select("group", "s", "count"), ["group", "s"]).groupBy(*own)
+              .agg(F.sort_array(F.collect_list(F.struct("count", "s"))).alias("ranked")))
+    places = (ranked.select(*own, F.size("ranked").alias("size"), F.posexplode("ranked").alias("place", "at"))
+              .select(*own, F.col("at.s").alias("s"), ((F.col("size") - F.col("place")) * 2 * DIFFERENCE_COSTS).alias("left"))
+              .filter("slack + most + left >= 0").drop("most"))
+    places = stored(places, "places")
+    others = places.select("group", "s", *(F.col(c).alias(f"{c}_b") for c in ("node", "root", "n", "slack", "left")))
+    meeting = places.join(others, ["group", "s"]).filter(
+        (F.col("root") < F.col("root_b")) & _near_in_size("n", "n_b") & (F.col("slack") + F.col("slack_b") + F.least("left", "left_b") >= 0))
+    pairs = meeting.select(F.least("node", "node_b").alias("a"), F.greatest("node", "node_b").alias("b")).distinct()
+    return certain.union(similar(pairs, held))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """A row per document: doc_id, text_key, n_shingles, and the smallest doc_id of its component."""
     small_batches(docs.sparkSession)
@@ -157,7 +204,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     shared = heads.join(buckets.select("node").distinct(), "node", "left_semi").select("node", "doc_id", "text_key")
     texts = docs.select(F.col("doc_id").alias("id"), text_key().alias("key"), "text")
     sets = stored(texts.join(shared, texts.id.eqNullSafe(shared.doc_id) & (texts.key == shared.text_key))
-                  .select("node", "text").mapInArrow(_with_sets, "node bigint, shingles array<bigint>"), "sets")
+                  .select("node", "text").mapInArrow(_with_sets, "node bigint, members array<bigint>").withColumn("n", F.size("members")), "sets")
 
     sizes = buckets.select(F.col("node").alias("end"), F.col("n").alias("n_end")).distinct()
     stars = (buckets.select("node", "n", F.explode(F.array("low", "high")).alias("end")).filter("node != end").distinct()
@@ -165,13 +212,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
              .select(F.least("node", "end").alias("a"), F.greatest("node", "end").alias("b")).distinct())
     links = stored(similar(stars, sets), "similar")
     roots = connected(links)
-    placed = buckets.select("band", "node", "n").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    split = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low != high").select("band")
-    apart = stored(placed.join(split, "band", "left_semi"), "apart")
-    other = apart.select("band", F.col("node").alias("node_b"), F.col("n").alias("n_b"), F.col("root").alias("root_b"))
-    rest = (apart.join(other, "band").filter((F.col("root") < F.col("root_b")) & _near_in_size("n", "n_b"))
-            .select(F.least("node", "node_b").alias("a"), F.greatest("node", "node_b").alias("b")).distinct().join(stars, ["a", "b"], "left_anti"))
-    more = stored(similar(rest, sets), "similar")
+    placed = buckets.select("band", "node", "low").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    split = placed.groupBy("band").agg(F.min("root").alias("least"), F.max("root").alias("most")).filter("least != most").select("band")
+    apart = stored(placed.join(split, "band", "left_semi").select("node", "root", "low").distinct(), "apart")
+    # Buckets that have a node in common form one group.
+    group = connected(apart.select(F.col("node").alias("a"), F.col("low").alias("b"))).withColumnRenamed("root", "group")
+    groups = apart.select("node", "root").distinct().join(group, "node", "left").withColumn("group", F.coalesce("group", "node"))
+    more = stored(links_across(groups, sets), "similar")
     if not more.isEmpty():
         roots = connected(roots.toDF("a", "b").union(more))
     rooted = members.drop("bands").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
