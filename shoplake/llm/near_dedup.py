@@ -158,10 +158,11 @@ def links_across(groups: DataFrame, sets: DataFrame) -> DataFrame:
     * Any other similar sets must share differences, the more the less slack they have.  So they share one
       after which both have enough left, with the rarest first.  Only pairs that meet there are compared.
     """
-    full = stored(groups.join(sets, "node"), "grouped")
-    counts = full.select("group", F.explode("members").alias("s")).groupBy("group", "s").count()
     sizes = groups.groupBy("group").agg(F.count("*").alias("sets"))
-    middle = counts.join(sizes, "group").filter("2 * count > sets").groupBy("group").agg(F.collect_list("s").alias("middle"))
+    full = stored(groups.join(sizes, "group").join(sets, "node"), "grouped")
+    # Few shingles pass, so that little of a large group comes together in one task.
+    common = full.select("group", "sets", F.explode("members").alias("s")).groupBy("group", "sets", "s").count().filter("2 * count > sets")
+    middle = common.groupBy("group").agg(F.collect_list("s").alias("middle"))
     held = (full.join(middle, "group", "left").withColumn("middle", F.coalesce("middle", F.array().cast("array<bigint>")))
             .withColumn("members", F.concat(F.array_except("members", "middle"), F.array_except("middle", "members"))).drop("middle")
             .withColumn("slack", F.col("n") * MEMBER_ALLOWS - F.size("members") * DIFFERENCE_COSTS))
