@@ -6,11 +6,18 @@ staging folder, and then replaces exactly those partitions in the table with a
 dynamic partition overwrite.  A day that a merge empties (its only chats moved
 to another day) is overwritten by an empty partition.  Reads of the staging copy
 never overlap the overwrite of the table, so no file is read while replaced.
+
+Replacing days is not one atomic step.  Before it begins, a note beside the table says where
+the complete staged copy is; it goes when all days are in place.  Whoever opens or changes the
+table next first finishes what a note still asks for, so a stop in the middle loses no chat.
+A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -23,11 +30,27 @@ from shoplake.operators.upsert import upsert
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+def file_system(spark: SparkSession, location: str):
+    """Hadoop's FileSystem and Path objects of ``location``."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
+
+
 def path_exists(spark: SparkSession, location: str) -> bool:
-    """True when ``location`` exists on its file system (asked through Hadoop's FileSystem API)."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(location)
-    return bool(path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path))
+    """True when ``location`` exists on its file system."""
+    files, path = file_system(spark, location)
+    return bool(files.exists(path))
+
+
+def write_note(spark: SparkSession, location: str, content: dict) -> None:
+    """Write a small JSON file that appears complete or not at all."""
+    files, path = file_system(spark, location)
+    _, part = file_system(spark, f"{location}.part")
+    out = files.create(part)
+    out.write(bytearray(json.dumps(content).encode()))
+    out.close()
+    if not files.rename(part, path):
+        raise OSError(f"cannot write {location}")
 
 
 @dataclass(frozen=True)
@@ -83,6 +106,7 @@ class DayTable:
                 raise ValueError(f"table {self.name} is missing and no initial rows were given")
             (self._laid_out(self.with_day(initial)).write.mode("errorifexists")
              .partitionBy(self.day_col).parquet(self.location))
+        self.finish_replacing(spark)
         if not self.exists(spark):
             spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} USING parquet LOCATION '{self.location}'")
         self.refresh(spark)
@@ -118,16 +142,38 @@ class DayTable:
                                                                            F.lit(NULL_PARTITION))).alias("days"))
          .write.mode("overwrite").partitionBy(self.day_col).parquet(staging))
         present = set(obs.get["days"])
+        parts = [NULL_PARTITION if day is None else day.isoformat() for day in days]
+        emptied = [part for part in parts if part not in present]
+        note = f"{self._notes}/{uuid.uuid4().hex}.json"
+        write_note(spark, note, {"staging": staging, "emptied": emptied})
+        self._put_in_place(spark, staging, emptied)
+        files, path = file_system(spark, note)
+        files.delete(path, False)
+        self.refresh(spark)
+
+    @property
+    def _notes(self) -> str:
+        return f"{self.location.rstrip('/')}_replacing"
+
+    def _put_in_place(self, spark: SparkSession, staging: str, emptied: Sequence[str]) -> None:
+        """Replace days by their staged contents; doing so again changes nothing."""
         staged = spark.read.schema(self.stored_schema).parquet(staging)
         # Files of the staged copy are already laid out by day; no further shuffle is needed.
         (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(self.day_col).parquet(self.location))
         empty = spark.createDataFrame([], self.schema)
-        for day in days:
-            part = NULL_PARTITION if day is None else day.isoformat()
-            if part not in present:
-                empty.write.mode("overwrite").parquet(f"{self.location}/{self.day_col}={part}")
-        self.refresh(spark)
+        for part in emptied:
+            empty.write.mode("overwrite").parquet(f"{self.location}/{self.day_col}={part}")
+
+    def finish_replacing(self, spark: SparkSession) -> None:
+        """Put in place what a stopped merge had staged.  Its note stays, with one beside it that says done."""
+        files, folder = file_system(spark, self._notes)
+        names = {f.getPath().getName() for f in files.listStatus(folder)} if files.exists(folder) else set()
+        for name in sorted(n for n in names if n.endswith(".json") and f"{n}.done" not in names):
+            note = spark.read.schema("staging string, emptied array<string>").json(f"{self._notes}/{name}").first()
+            self._put_in_place(spark, note.staging, note.emptied)
+            write_note(spark, f"{self._notes}/{name}.done", {})
+            self.refresh(spark)
 
     def merge(self, spark: SparkSession, delta: DataFrame, key: str, staging: str) -> None:
         """Upsert ``delta`` (unique keys, table columns) on ``key``, rewriting only touched days.
@@ -136,6 +182,7 @@ class DayTable:
         rewritten partitions come from the same rows even if the sources change meanwhile,
         and the (possibly expensive) delta is computed only once.
         """
+        self.finish_replacing(spark)
         self.with_day(delta).write.mode("overwrite").parquet(f"{staging}/incoming")
         incoming = spark.read.schema(self.stored_schema).parquet(f"{staging}/incoming")
         current = self.read(spark)
@@ -154,6 +201,7 @@ class DayTable:
 
     def drop_days_before(self, spark: SparkSession, cutoff: dt.date, staging: str) -> list[dt.date]:
         """Empty every day partition earlier than ``cutoff``; NULL-day rows stay.  Returns the days."""
+        self.finish_replacing(spark)
         day = F.col(self.day_col)
         expired = [r[0] for r in self.read(spark).filter(day < F.lit(cutoff)).select(day).distinct().collect()]
         if expired:

@@ -76,3 +76,31 @@ def test_store_dated_read_and_retention(spark):
     assert sorted(r.k for r in table.read(spark).collect()) == ["2", "3"]
     plan = table.read_days(spark, dt.date(2024, 1, 10), dt.date(2024, 1, 31))._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(day" in plan
+
+
+def test_a_merge_stopped_between_two_days_loses_nothing(spark, monkeypatch):
+    initial = spark.createDataFrame(
+        [("1", D(2024, 1, 1, 10), "a"), ("2", D(2024, 1, 2, 10), "b"), ("3", D(2024, 1, 3, 11), "c"), ("4", D(2024, 1, 3, 12), "d")], SCHEMA)
+    delta = spark.createDataFrame([("1", D(2024, 1, 2, 9), "A"), ("3", D(2024, 1, 3, 9), "C")], SCHEMA)
+    whole, root = _table(spark, "store-whole")
+    whole.create_if_missing(spark, initial)
+    whole.merge(spark, delta, "k", f"{root}/merge")
+    want = sorted(map(tuple, whole.read(spark).collect()))
+
+    stopped, root = _table(spark, "store-stopped")
+    stopped.create_if_missing(spark, initial)
+
+    def stop_midway(self, spark, staging, emptied):
+        """Leaves one day without its rows, as when a writer ends between removing old files and moving new ones in."""
+        spark.createDataFrame([], SCHEMA).write.mode("overwrite").parquet(f"{self.location}/day=2024-01-03")
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(DayTable, "_put_in_place", stop_midway)
+        with pytest.raises(RuntimeError, match="stopped"):
+            stopped.merge(spark, delta, "k", f"{root}/merge-1")
+    assert {r.k for r in stopped.read(spark).collect()} == {"1", "2"}
+    stopped.merge(spark, delta, "k", f"{root}/merge-2")
+    assert sorted(map(tuple, stopped.read(spark).collect())) == want
+    stopped.create_if_missing(spark)  # a note that was dealt with isn't followed again
+    assert sorted(map(tuple, stopped.read(spark).collect())) == want
