@@ -1,10 +1,11 @@
 """Licence notices in documents: a trained paragraph classifier, confirmed by comparison with templates.
 
-A paragraph (a line of the text) is described by the pairs of adjacent words that it shares with
-the templates.  A multinomial logistic regression with sparse weights gives each licence family,
+A paragraph is a line of the text, or some lines on end that a wrapped notice may fill; blank lines
+part notices.  It is described by the pairs of adjacent words that it shares with the templates.  A multinomial logistic regression with sparse weights gives each licence family,
 and the class of everything else, a probability.  A family's probability must exceed the highest
 that held-out paragraphs without a notice reach; else the paragraph is unknown.  What passes
-is confirmed when most of a template of that family stands in the paragraph.
+is confirmed when most of a template of that family stands in the paragraph.  Joined lines count only
+if the first and the last of them add to the notice, and if none of them holds it already.
 
 Training uses the templates with words left out, and the paragraphs of about SAMPLE_DOCS documents,
 labelled by template comparison alone.  Everything, training included, is DataFrame work on
@@ -12,7 +13,7 @@ the JVM.  Paragraphs without any of the words that hold the templates together c
 whatever the classifier says, and are set aside first.
 
 Defined results: a NULL or blank text has no notices; a document with several notices has all
-their families; equal rows are judged alike; an empty table gives an empty result.
+their families, one for each line or run of lines; equal rows are judged alike; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -33,6 +34,7 @@ SAMPLE_DOCS = 2000
 VARIANTS = 60  # of each template, each with about a tenth of its words left out
 LEAST_SHARE = 0.7  # of a template's word pairs that confirm it
 UNKNOWN = 0
+WRAPPED_WORDS = 40  # between the first and the last line of a wrapped notice: twice the longest template
 
 # Usual notices of each family, as projects and authors write them.
 TEMPLATES = {
@@ -68,20 +70,42 @@ def paragraphs(docs: DataFrame, *carried: str) -> DataFrame:
     return lines.filter(F.col("paragraph").rlike("[A-Za-z0-9]"))
 
 
+def joined_lines(docs: DataFrame, words: list[str], *carried: str) -> DataFrame:
+    """Every line with one of the ``words``, and all runs of lines with one that a wrapped notice may fill: first and last line, and ``lines``."""
+    def run(first: Column, more: Column) -> Column:
+        return F.slice("lines", first + 1, more + 1)
+
+    def fits(first: Column, more: Column) -> Column:
+        between = F.array_join(F.slice("lines", first + 2, F.greatest(more - 1, F.lit(0))), " ")
+        return ((first + more < F.size("lines")) & (F.regexp_count(between, F.lit("[A-Za-z0-9]+")) <= WRAPPED_WORDS)
+                & F.forall(run(first, more), lambda x: x.rlike("[A-Za-z0-9]")) & has_one_of(F.array_join(run(first, more), " "), words))
+
+    # Every line between has a word at least, which limits their number too.
+    further = F.sequence(F.lit(0), F.lit(WRAPPED_WORDS + 1))
+    runs = F.transform("lines", lambda _, k: F.transform(F.filter(further, lambda m: fits(k, m)), lambda m: F.struct(k.alias("line"), (k + m).alias("last"), run(k, m).alias("lines"))))
+    return docs.select(*carried, F.split("text", "\n").alias("lines")).select(*carried, F.explode(F.flatten(runs)).alias("run")).select(*carried, "run.*")
+
+
 def templates(spark: SparkSession) -> DataFrame:
     rows = [(FAMILIES.index(family), text) for family, texts in TEMPLATES.items() for text in texts]
     return spark.createDataFrame(rows, "family int, template string").withColumn("pairs", word_pairs(F.col("template")))
 
 
-def closest(pairs: str, known: list[tuple[int, list[str]]], family: Column | None = None) -> Column:
-    """(share, family) of the template, of the given family if there is one, of which most stands in ``pairs``."""
+def closest(pairs: str, known: list[tuple[int, list[str]]]) -> Column:
+    """(share, family) of the template of which most stands in ``pairs``."""
     each = []
     for number, parts in known:
         share = F.size(F.array_intersect(pairs, F.array(*map(F.lit, parts)))) / len(set(parts))
-        each.append(F.struct((share if family is None else F.when(family == number, share).otherwise(0.0)).alias("share"), F.lit(number).alias("family")))
+        each.append(F.struct(share.alias("share"), F.lit(number).alias("family")))
     return F.array_max(F.array(*each))
 
 
+def share_held(pairs: Column, known: list[tuple[int, list[str]]], family: Column) -> Column:
+    """The greatest share of a template of the given family that stands in ``pairs``."""
+    of_family = [F.array(*(F.array(*map(F.lit, sorted(set(parts)))) for number, parts in known if number == k)) for k in range(1, len(FAMILIES))]
+    return F.array_max(F.transform(F.get(F.array(*of_family), family - 1), lambda t: F.size(F.array_intersect(pairs, t)) / F.size(t)))
+
+
 def telling_words(known: list[tuple[int, list[str]]]) -> list[str]:
     """Words of which every paragraph that can be confirmed has at least one."""
     chosen: set[str] = set()
@@ -94,7 +118,7 @@ def telling_words(known: list[tuple[int, list[str]]]) -> list[str]:
     return sorted(chosen)
 
 
-def has_one_of(text: str, words: list[str]) -> Column:
+def has_one_of(text: str | Column, words: list[str]) -> Column:
     lower = F.lower(text)
     return reduce(or_, (F.contains(lower, F.lit(w)) for w in words))
 
@@ -134,11 +158,25 @@ def licence_notices(docs: DataFrame) -> DataFrame:
     counts, model, least = trained(docs)
     known = [(r["family"], r["pairs"]) for r in templates(docs.sparkSession).collect()]
     words = telling_words(known)
-    rows = paragraphs(docs.filter(has_one_of("text", words)), "doc_id").filter(has_one_of("paragraph", words)).withColumn("pairs", word_pairs(F.col("paragraph")))
-    found = _scored(rows, counts, model).filter(F.col("best.chance") > least)
-    confirmed = found.withColumn("share", closest("pairs", known, F.col("best.family"))["share"]).filter(F.col("share") >= LEAST_SHARE)
+    some = docs.filter(has_one_of("text", words)).withColumn("row", F.monotonically_increasing_id())
+    runs = stored(joined_lines(some, words, "row", "doc_id"), "passages")
+    rows = runs.withColumn("paragraph", F.array_join("lines", " ")).withColumn("pairs", word_pairs(F.col("paragraph")))
+    found = stored(_scored(rows, counts, model).filter(F.col("best.chance") > least), "notices")
+
+    def held(first: int, fewer: int) -> Column:
+        part = F.array_join(F.slice("lines", F.lit(first), F.size("lines") - fewer), " ")
+        return share_held(word_pairs(part), known, F.col("best.family"))
+
+    confirmed = found.withColumn("share", held(1, 0)).filter(F.col("share") >= LEAST_SHARE)
+    whole = confirmed.filter((F.col("line") == F.col("last")) | (F.greatest(held(2, 1), held(1, 1)) < F.col("share")))
+    # Of runs that overlap, a single line goes first, then the run that holds most of a template.
+    order = F.struct((F.col("line") < F.col("last")).alias("wrapped"), (-F.col("share")).alias("less"), (F.col("last") - F.col("line")).alias("more"), "line")
+    notice = F.struct(order.alias("order"), "line", "last", "paragraph", F.col("best.chance").alias("probability"), "share")
+    by_family = whole.groupBy("row", "doc_id", F.col("best.family").alias("family")).agg(F.collect_list(notice).alias("all"))
+    first = F.filter("all", lambda x: (x["line"] == x["last"]) | ~F.exists("all", lambda y: (y["order"] < x["order"]) & (y["line"] <= x["last"]) & (y["last"] >= x["line"])))
     names = F.array(*map(F.lit, FAMILIES))
-    return confirmed.select("doc_id", "line", "paragraph", F.get(names, F.col("best.family")).alias("family"), F.col("best.chance").alias("probability"), "share")
+    return by_family.select("doc_id", F.get(names, F.col("family")).alias("family"), F.explode(first).alias("notice")).select(
+        "doc_id", "notice.line", "notice.paragraph", "family", "notice.probability", "notice.share")
 
 
 def licences_query(spark: SparkSession, folder: str) -> DataFrame:

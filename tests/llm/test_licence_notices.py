@@ -22,3 +22,34 @@ def test_notices_are_found_and_nothing_else(make_docs, prose):
     found = {(r.doc_id, r.family) for r in ln.licence_notices(docs).collect()}
     assert found == {(k, f) for k, (_, families) in notices.items() for f in families} | {(203, "Apache-2.0")}
     assert ln.licence_notices(docs.limit(0)).count() == 0
+
+
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell"""
+BSD = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer."""
+GPL = """ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version.
+ *
+ * This program is distributed in the hope that it will be useful,"""
+
+
+def test_wrapped_notices_are_found(make_docs, prose):
+    texts = {
+        1: (MIT, ["MIT"]), 2: (BSD, ["BSD"]), 3: (GPL, ["GPL-3.0"]), 4: (MIT + "\n" + BSD + "\n" + GPL, ["BSD", "GPL-3.0", "MIT"]),
+        5: ("\n".join(MIT.split()), ["MIT"]),
+        6: ("Released under the MIT License.\nOther files: this work is licensed under the GNU\nGeneral Public License, version 3.", ["GPL-3.0", "MIT"]),
+        7: ("This work is licensed under the GNU General Public License, version 3.\nLicensed under the Apache License, Version 2.0.", ["Apache-2.0", "GPL-3.0"]),
+        8: ("Licensed under CC BY-SA 4.0.\nLicensed under CC BY-NC 4.0.", ["CC-BY-NC", "CC-BY-SA"]),
+        9: ("Released under\n\nthe MIT License", []),
+    }
+    rows = [(k, prose(60, k) + "\n" + text + "\n" + prose(30, 50 + k)) for k, (text, _) in texts.items()] + [(100 + k, prose(120, 100 + k)) for k in range(60)]
+    found = sorted((r.doc_id, r.family) for r in ln.licence_notices(make_docs(rows)).collect())
+    assert found == [(k, f) for k, (_, families) in texts.items() for f in families]
