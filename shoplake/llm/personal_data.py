@@ -3,7 +3,8 @@
 Patterns find e-mail and IP addresses, card and phone numbers.  People also write the same number
 or address in a form that no pattern takes.  A conditional random field labels the words of a
 document with a kind or with none.  Adjacent words share a potential; so do distant words that
-repeat each other, or resemble each other by their last digits or the part before the @.  Loopy
+repeat each other, or resemble each other by their last digits or the part before the @.  A number
+written in groups of digits counts as a whole.  Loopy
 message passing carries a label from one mention to the next.  Words that patterns have matched
 are observed.  Words without a digit or @ are never personal data of these kinds, so that
 they send no messages and need no place in the graph.
@@ -48,6 +49,7 @@ PATTERNS = {
     "phone": regex.compile(r"\+[0-9][ ().0-9-]+[0-9]"),
 }
 WORD = regex.compile(r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+")
+GROUP = regex.compile(r"[0-9().,;:+-]+")
 
 SPANS = "array<struct<start: int, kind: int, end: int, added: boolean>>"
 
@@ -90,6 +92,18 @@ def likeness(word: str) -> str | None:
     return digits[-7:] if len(digits) >= 7 else None
 
 
+def grouped(text: str, groups: list[tuple[int, int]], known: dict[str, set[str]]) -> tuple[int, str] | None:
+    """Start and likeness of the longest mention of a ``known`` number that the last of some adjacent groups of digits ends."""
+    digits, found = "", None
+    for start, end in reversed(groups):
+        digits = _digits(text[start:end]) + digits
+        if len(digits) >= 7 and any(number.endswith(digits.lstrip("0")) for number in known.get(digits[-7:], ())):
+            found = start, digits[-7:]
+        if len(digits) > 20:
+            break
+    return found
+
+
 class Graph:
     """The words of several texts that may be personal data, with the edges between them."""
 
@@ -102,6 +116,11 @@ class Graph:
 
     def _add(self, row: int, text: str, spans: list[tuple[int, int, int]]) -> None:
         last, seen, at, end_before = {}, 0, len(self.words), None
+        known, groups = {}, []
+        for start, kind, end in spans:
+            if KINDS[kind] in ("card", "phone"):
+                digits = _digits(text[start:end])
+                known.setdefault(digits[-7:], set()).add(digits)
         for m in WORD.finditer(text):
             start, end = m.span()
             while seen < len(spans) and spans[seen][2] <= start:
@@ -110,12 +129,23 @@ class Graph:
             follows = end_before == start - 1
             if follows:
                 self.next.append((at - 1, at))
-            if like := likeness(m[0]):
+            like = likeness(m[0])
+            if inside and KINDS[spans[seen][1]] in ("card", "phone"):
+                groups = []
+                if spans[seen][2] <= end:
+                    like = _digits(text[spans[seen][0]:spans[seen][2]])[-7:]
+            elif known and GROUP.fullmatch(m[0]):
+                groups = [*(groups[-20:] if follows else []), (start, end)]
+                if mention := grouped(text, groups, known):
+                    start, like = mention
+            else:
+                groups = []
+            if like:
                 if like in last:
                     self.links.append((last[like], at))
                 last[like] = at
             self.words.append((row, start, end))
-            self.forms.append(form(m[0], follows))
+            self.forms.append(form(text[start:end], follows))
             self.labels.append(spans[seen][1] if inside else NONE)
             at, end_before = at + 1, end
 

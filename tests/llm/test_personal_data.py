@@ -56,3 +56,11 @@ def test_query_counts_each_kind(make_docs, tmp_path, spark):
         joined = ",".join(f"{k}:{s}:{e}" for k, s, e in spans)
         assert (r.n_email, r.n_ip, r.n_card, r.n_phone) == tuple(sum(s[0] == k for s in spans) for k in pd_.KINDS)
         assert r.base_sha256 == hashlib.sha256(joined.encode()).hexdigest() and set(joined.split(",")) <= set(r.spans.split(","))
+
+
+def test_numbers_in_groups_are_linked_with_other_forms():
+    field = pd_.Field({})
+    for first, others in {"+44 20 7946 0958": ["020-7946-0958", "020 7946 0958"], "4539 1488 0343 6467": ["4539.1488.0343.6467", "4539. 1488. 0343. 6467"]}.items():
+        for other in others:
+            text = f"Write {first} down or take {other} instead of 7946 0959"
+            assert [text[s:e] for s, _, e, added in field.spans([text])[0] if added] == [other], other
