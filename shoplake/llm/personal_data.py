@@ -5,7 +5,8 @@ or address in a form that no pattern takes.  A conditional random field labels t
 document with a kind or with none.  Adjacent words share a potential; so do distant words that
 repeat each other, or resemble each other by their last digits or the part before the @.  A number
 written in groups of digits counts as a whole.  Loopy
-message passing carries a label from one mention to the next.  Words that patterns have matched
+message passing carries a label from one mention to others.  Every mention of what a pattern has matched
+is linked directly with a matched one, so that their number doesn't matter.  Words that patterns have matched
 are observed.  Words without a digit or @ are never personal data of these kinds, so that
 they send no messages and need no place in the graph.
 
@@ -115,7 +116,7 @@ class Graph:
             self._add(row, text, spans) if text else None
 
     def _add(self, row: int, text: str, spans: list[tuple[int, int, int]]) -> None:
-        last, seen, at, end_before = {}, 0, len(self.words), None
+        mentions, seen, at, end_before = {}, 0, len(self.words), None
         known, groups = {}, []
         for start, kind, end in spans:
             if KINDS[kind] in ("card", "phone"):
@@ -141,13 +142,20 @@ class Graph:
             else:
                 groups = []
             if like:
-                if like in last:
-                    self.links.append((last[like], at))
-                last[like] = at
+                mentions.setdefault(like, []).append(at)
             self.words.append((row, start, end))
             self.forms.append(form(text[start:end], follows))
             self.labels.append(spans[seen][1] if inside else NONE)
             at, end_before = at + 1, end
+        for same in mentions.values():
+            # With the last matched mention before it, or the first of all; without any, with the mention before it.
+            to = next((k for k in same if self.labels[k] != NONE), None)
+            chained, before = to is None, same[0] if to is None else to
+            for k in same:
+                if k != before:
+                    self.links.append((min(before, k), max(before, k)))
+                if chained or self.labels[k] != NONE:
+                    before = k
 
 
 def _ratios(counts: np.ndarray) -> np.ndarray:
@@ -197,7 +205,7 @@ class Field:
             return found
         own = np.log([(c := self.forms.get(f, FORM_PRIOR)) / c.sum() for f in graph.forms])
         known = np.flatnonzero(labels != NONE)
-        own[known] = -50.0
+        own[known] = -1e6  # more than all messages to a matched word can outweigh
         own[known, labels[known]] = 0.0
         edges = np.array(graph.next + graph.links)
         potentials = np.concatenate([np.broadcast_to(p, (len(e), *p.shape)) for p, e in ((self.next, graph.next), (self.link, graph.links))])

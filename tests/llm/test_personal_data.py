@@ -64,3 +64,8 @@ def test_numbers_in_groups_are_linked_with_other_forms():
         for other in others:
             text = f"Write {first} down or take {other} instead of 7946 0959"
             assert [text[s:e] for s, _, e, added in field.spans([text])[0] if added] == [other], other
+
+
+def test_a_label_reaches_every_mention():
+    text = "Call +1 (212) 555-0188" + " or else 212-555-0188" * 1000
+    assert sum(added for *_, added in pd_.Field({}).spans([text])[0]) == 1000
