@@ -27,7 +27,8 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50  # of words in repeated windows of WINDOW_WORDS words
 WINDOW_WORDS = 3
 # Long repeats: substrings of at least LONG_WORDS words.  A text fails when they cover more than
-# MAX_COVERED of its words, or when one of them has more than MAX_LONGEST words.
+# MAX_COVERED of its words, or when one of them has more than MAX_LONGEST words and more than half of
+# that share, as a passage that stands twice covers twice its length.
 LONG_WORDS = 8
 MAX_COVERED = 0.35
 MAX_LONGEST = 200
@@ -155,7 +156,7 @@ def base_failed() -> Column:
 
 def too_repetitive() -> Column:
     """Long repeats cover too much of the text, or one of them is too long."""
-    return (F.col("covered_words") > MAX_COVERED * F.col("n_words")) | (F.col("longest_repeat") > MAX_LONGEST)
+    return (F.col("covered_words") > MAX_COVERED * F.col("n_words")) | (F.col("longest_repeat") > F.greatest(F.lit(MAX_LONGEST), MAX_COVERED / 2 * F.col("n_words")))
 
 
 def repetition_measures(docs: DataFrame, carried: list[str], text: str = "text") -> DataFrame:

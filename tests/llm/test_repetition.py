@@ -42,3 +42,9 @@ def test_kept_rows_keep_their_columns(make_docs, prose):
     assert kept.columns == docs.columns
     assert [tuple(r) for r in kept.collect()] == rows[:1]
     assert repetition.keep_unrepetitive(docs.limit(0)).count() == 0
+
+
+def test_a_long_text_may_repeat_a_passage(make_docs, prose):
+    passage = prose(201, 5)
+    docs = make_docs([(1, " ".join([prose(2500, 6), passage, prose(2500, 7), passage]))])
+    assert repetition.keep_unrepetitive(docs).count() == 1
