@@ -306,7 +306,9 @@ def main_text(pages: DataFrame) -> DataFrame:
     template = (common.filter(F.col("pages") >= F.col("all_pages") * TEMPLATE_SHARE).groupBy("host")
                 .agg(F.collect_list(F.xxhash64("place", "said")).alias("template")))
 
-    rows = parsed.join(wrappers, ["host", "shape"]).join(template, "host", "left")
+    # Stored, so that Spark knows its size and moves the pages only when it is too large to send around.
+    verdicts = stored(wrappers.join(template, "host", "left"), "verdicts")
+    rows = parsed.join(verdicts, ["host", "shape"])
     rows = rows.withColumn("content_blocks", F.filter("blocks", lambda b: F.get("content", b["slot"])))
     fresh = F.filter("content_blocks", lambda b: ~F.array_contains("template", F.xxhash64(F.get("places", b["slot"]), F.xxhash64(b["text"]))))
     rows = rows.withColumn("fresh", F.when(F.col("template").isNotNull(), fresh))

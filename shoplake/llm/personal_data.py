@@ -66,7 +66,8 @@ def _digits(text: str) -> str:
 
 def valid(kind: str, found: str) -> bool:
     if kind == "ip":
-        return all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in found.split("."))
+        parts = [p.lstrip("0") or p[:1] for p in found.split(".")]
+        return len(parts) == 4 and all(p.isdecimal() and len(p) <= 3 and int(p) <= 255 for p in parts)
     if kind == "card":
         return 14 <= len(digits := _digits(found)) <= 19 and luhn(digits)
     return kind == "email" or 10 <= len(_digits(found)) <= 15
@@ -201,7 +202,11 @@ class Field:
         graph = Graph(texts)
         found = [[(*span, False) for span in spans] for spans in graph.spans]
         labels = np.array(graph.labels, int)
-        if not graph.links or (labels == NONE).all():
+        rows = np.array([row for row, _, _ in graph.words], int)
+        # Only a text with both a match and a link has anything to pass on.
+        linked = {int(rows[a]) for a, _ in graph.links}
+        judged = np.isin(rows, [row for row, spans in enumerate(graph.spans) if spans and row in linked])
+        if not judged.any():
             return found
         own = np.log([(c := self.forms.get(f, FORM_PRIOR)) / c.sum() for f in graph.forms])
         known = np.flatnonzero(labels != NONE)
@@ -209,8 +214,9 @@ class Field:
         own[known, labels[known]] = 0.0
         edges = np.array(graph.next + graph.links)
         potentials = np.concatenate([np.broadcast_to(p, (len(e), *p.shape)) for p, e in ((self.next, graph.next), (self.link, graph.links))])
+        edges, potentials = edges[judged[edges[:, 0]]], potentials[judged[edges[:, 0]]]
         belief = beliefs(own, edges, potentials)
-        for k in np.flatnonzero((labels == NONE) & (belief[:, :NONE].max(1) >= LEAST_BELIEF)):
+        for k in np.flatnonzero(judged & (labels == NONE) & (belief[:, :NONE].max(1) >= LEAST_BELIEF)):
             row, start, end = graph.words[k]
             if all(e <= start or s >= end for s, _, e, _ in found[row]):
                 found[row].append((start, int(belief[k].argmax()), end, True))

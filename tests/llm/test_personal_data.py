@@ -69,3 +69,15 @@ def test_numbers_in_groups_are_linked_with_other_forms():
 def test_a_label_reaches_every_mention():
     text = "Call +1 (212) 555-0188" + " or else 212-555-0188" * 1000
     assert sum(added for *_, added in pd_.Field({}).spans([text])[0]) == 1000
+
+
+def test_numbers_with_many_dots_are_no_addresses(make_docs):
+    texts = ["see pages 3...5", "5...10 1..2.3 1-2.3.4.5 1.2.3. .1.2.3", "0" * 5000 + ".1.2.3 and 1.2.3." + "9" * 5000, "1.2.3.4 ٣.1.2.3"]
+    found = {r.doc_id: [s.kind for s in r.spans] for r in pd_.personal_data(make_docs(list(enumerate(texts))), "doc_id").collect()}
+    assert found == {0: [], 1: [1], 2: [1], 3: [1]}
+
+
+def test_spans_do_not_depend_on_the_other_texts():
+    texts = ["follow @site.org now", "Call +1 (212) 555-0188 or 212-555-0188", "mail ann@site.org", "again 212-555-0188", "@site.org and @site.org", *TEXTS]
+    field = pd_.Field({("form", f"{pd_.form('@site.org', True)}:0"): 50})
+    assert field.spans(texts) == [field.spans([t])[0] for t in texts]
