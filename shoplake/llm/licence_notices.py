@@ -1,19 +1,19 @@
 """Licence notices in documents: a trained paragraph classifier, confirmed by comparison with templates.
 
-A paragraph is a line of the text, or some lines on end that a wrapped notice may fill; blank lines
-part notices.  It is described by the pairs of adjacent words that it shares with the templates.  A multinomial logistic regression with sparse weights gives each licence family,
-and the class of everything else, a probability.  A family's probability must exceed the highest
-that held-out paragraphs without a notice reach; else the paragraph is unknown.  What passes
-is confirmed when most of a template of that family stands in the paragraph.  Joined lines count only
-if the first and the last of them add to the notice, and if none of them holds it already.
-
-Training uses the templates with words left out, and the paragraphs of about SAMPLE_DOCS documents,
-labelled by template comparison alone.  Everything, training included, is DataFrame work on
-the JVM.  Paragraphs without any of the words that hold the templates together can't be confirmed
-whatever the classifier says, and are set aside first.
+Lines without a letter or digit part a text into blocks.  A block that holds most of a template's pairs of adjacent
+words is searched for passages that hold them close together, however the lines are wrapped; one line may hold
+passages of several licences.  A passage, with a few words around it, is described by its word pairs.
+A multinomial logistic regression with sparse weights gives each licence family, and the class of everything else,
+a probability.  The passage is a notice of a family when its probability exceeds the lowest
+level at which held-out passages are nearly always what the regression says, and LEAST_SHARE of a template of
+that family stands in it; else it is unknown.
+
+Training uses the templates with words left out, and passages of about SAMPLE_DOCS documents that resemble a template more or
+less, labelled by how much of it they hold.  The vocabulary has the word pairs of the templates and those
+common around them in the sample.  Everything, training included, is DataFrame work on the JVM.
 
 Defined results: a NULL or blank text has no notices; a document with several notices has all
-their families, one for each line or run of lines; equal rows are judged alike; an empty table gives an empty result.
+their families; equal rows are judged alike; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -33,8 +33,12 @@ from shoplake.sources.tables import read_table
 SAMPLE_DOCS = 2000
 VARIANTS = 60  # of each template, each with about a tenth of its words left out
 LEAST_SHARE = 0.7  # of a template's word pairs that confirm it
+RESEMBLING_SHARE = 0.35  # that make a passage worth learning from
 UNKNOWN = 0
-WRAPPED_WORDS = 40  # between the first and the last line of a wrapped notice: twice the longest template
+SPREAD = 4  # a notice has at most so many times the words of its template
+AROUND = 3  # words before and after a passage that the classifier sees too
+COMMON_PAIRS = 2000  # most word pairs of the vocabulary that no template has
+LEAST_RIGHT = 0.99  # of held-out passages above the probability that a notice needs
 
 # Usual notices of each family, as projects and authors write them.
 TEMPLATES = {
@@ -58,61 +62,28 @@ TEMPLATES = {
 FAMILIES = [None, *TEMPLATES]
 
 
-def word_pairs(paragraph: Column) -> Column:
-    """Pairs of adjacent words in lower case; what isn't a letter or digit parts words."""
-    words = F.filter(F.split(F.lower(paragraph), "[^a-z0-9]+"), lambda w: w != "")
-    return F.zip_with(F.slice(words, F.lit(1), F.greatest(F.size(words) - 1, F.lit(0))), F.slice(words, 2, 1 << 30), lambda a, b: F.concat_ws(" ", a, b))
-
-
-def paragraphs(docs: DataFrame, *carried: str) -> DataFrame:
-    """Every line that isn't blank, with its number in the text."""
-    lines = docs.select(*carried, F.posexplode(F.split("text", "\n")).alias("line", "paragraph"))
-    return lines.filter(F.col("paragraph").rlike("[A-Za-z0-9]"))
-
-
-def joined_lines(docs: DataFrame, words: list[str], *carried: str) -> DataFrame:
-    """Every line with one of the ``words``, and all runs of lines with one that a wrapped notice may fill: first and last line, and ``lines``."""
-    def run(first: Column, more: Column) -> Column:
-        return F.slice("lines", first + 1, more + 1)
+def words_of(text: Column) -> Column:
+    """Words in lower case; what isn't a letter or digit parts them."""
+    return F.filter(F.split(F.lower(text), "[^a-z0-9]+"), lambda w: w != "")
 
-    def fits(first: Column, more: Column) -> Column:
-        between = F.array_join(F.slice("lines", first + 2, F.greatest(more - 1, F.lit(0))), " ")
-        return ((first + more < F.size("lines")) & (F.regexp_count(between, F.lit("[A-Za-z0-9]+")) <= WRAPPED_WORDS)
-                & F.forall(run(first, more), lambda x: x.rlike("[A-Za-z0-9]")) & has_one_of(F.array_join(run(first, more), " "), words))
 
-    # Every line between has a word at least, which limits their number too.
-    further = F.sequence(F.lit(0), F.lit(WRAPPED_WORDS + 1))
-    runs = F.transform("lines", lambda _, k: F.transform(F.filter(further, lambda m: fits(k, m)), lambda m: F.struct(k.alias("line"), (k + m).alias("last"), run(k, m).alias("lines"))))
-    return docs.select(*carried, F.split("text", "\n").alias("lines")).select(*carried, F.explode(F.flatten(runs)).alias("run")).select(*carried, "run.*")
+def word_pairs(words: Column) -> Column:
+    """Pairs of adjacent words."""
+    return F.zip_with(F.slice(words, F.lit(1), F.greatest(F.size(words) - 1, F.lit(0))), F.slice(words, 2, 1 << 30), lambda a, b: F.concat_ws(" ", a, b))
 
 
 def templates(spark: SparkSession) -> DataFrame:
     rows = [(FAMILIES.index(family), text) for family, texts in TEMPLATES.items() for text in texts]
-    return spark.createDataFrame(rows, "family int, template string").withColumn("pairs", word_pairs(F.col("template")))
-
-
-def closest(pairs: str, known: list[tuple[int, list[str]]]) -> Column:
-    """(share, family) of the template of which most stands in ``pairs``."""
-    each = []
-    for number, parts in known:
-        share = F.size(F.array_intersect(pairs, F.array(*map(F.lit, parts)))) / len(set(parts))
-        each.append(F.struct(share.alias("share"), F.lit(number).alias("family")))
-    return F.array_max(F.array(*each))
-
-
-def share_held(pairs: Column, known: list[tuple[int, list[str]]], family: Column) -> Column:
-    """The greatest share of a template of the given family that stands in ``pairs``."""
-    of_family = [F.array(*(F.array(*map(F.lit, sorted(set(parts)))) for number, parts in known if number == k)) for k in range(1, len(FAMILIES))]
-    return F.array_max(F.transform(F.get(F.array(*of_family), family - 1), lambda t: F.size(F.array_intersect(pairs, t)) / F.size(t)))
+    return spark.createDataFrame(rows, "family int, template string").withColumn("pairs", word_pairs(words_of(F.col("template"))))
 
 
-def telling_words(known: list[tuple[int, list[str]]]) -> list[str]:
-    """Words of which every paragraph that can be confirmed has at least one."""
+def telling_words(known: list[tuple[int, list[str]]], least_share: float) -> list[str]:
+    """Words of which every text with that share of a template has at least one."""
     chosen: set[str] = set()
     for _, parts in known:
         pairs = {tuple(p.split(" ")) for p in parts}
         for word in sorted({w for p in pairs for w in p}, key=lambda w: (-len(w), w)):
-            if sum(not chosen & set(p) for p in pairs) < LEAST_SHARE * len(pairs):
+            if sum(not chosen & set(p) for p in pairs) < least_share * len(pairs):
                 break
             chosen.add(word)
     return sorted(chosen)
@@ -123,60 +94,96 @@ def has_one_of(text: str | Column, words: list[str]) -> Column:
     return reduce(or_, (F.contains(lower, F.lit(w)) for w in words))
 
 
+def passages(docs: DataFrame, known: list[tuple[int, list[str]]], least_share: float) -> DataFrame:
+    """Passages that hold ``least_share`` of a template: row, doc_id, block, family, share, first and last word, and their ``words``.
+
+    A passage begins at each of a template's word pairs from which enough of the others are near, and ends with the last new one."""
+    telling = telling_words(known, least_share)
+    texts = docs.filter(has_one_of("text", telling)).select("doc_id", F.monotonically_increasing_id().alias("row"), "text")
+    blocks = texts.select("row", "doc_id", F.posexplode(F.split("text", r"(?:\n[^A-Za-z0-9\n]*)+\n")).alias("block", "paragraph"))
+    worded = blocks.filter(has_one_of("paragraph", telling)).withColumn("words", words_of(F.col("paragraph"))).withColumn("pairs", word_pairs(F.col("words")))
+    sets = [(family, sorted(set(parts))) for family, parts in known]
+    shared = worded.withColumn("shared", F.array_intersect("pairs", F.array(*map(F.lit, sorted({p for _, parts in sets for p in parts})))))
+    like = [F.when(F.size(F.array_intersect("shared", F.array(*map(F.lit, parts)))) >= least_share * len(parts), F.lit(k)) for k, (_, parts) in enumerate(sets)]
+    alike = stored(shared.select("row", "doc_id", "block", "words", "pairs", F.explode(F.array_compact(F.array(*like))).alias("template")), "blocks")
+
+    of_template = F.get(F.array(*(F.array(*map(F.lit, parts)) for _, parts in sets)), F.col("template"))
+    hits = F.filter(F.transform("pairs", lambda p, k: F.struct(k.alias("at"), p.alias("pair"))), lambda h: F.array_contains("wanted", h["pair"]))
+    found = alike.withColumn("wanted", of_template).withColumn("reach", F.size("wanted") * SPREAD).withColumn("hits", hits)
+
+    def passage(near: Column) -> Column:
+        pairs = F.transform(near, lambda h: h["pair"])
+        different = F.array_distinct(pairs)
+        last = F.array_max(F.transform(different, lambda p: F.array_position(pairs, p)))
+        return F.struct((F.size(different) / F.size("wanted")).alias("share"), F.get(near, F.lit(0))["at"].alias("first"),
+                        (F.element_at(near, last.cast("int"))["at"] + 1).alias("last"))
+
+    near = F.transform("hits", lambda h, k: F.filter(F.slice("hits", k + 1, F.col("reach")), lambda x: x["at"] < h["at"] + F.col("reach")))
+    enough = F.filter(F.transform(near, passage), lambda p: p["share"] >= least_share)
+    family = F.get(F.array(*(F.lit(f) for f, _ in sets)), F.col("template"))
+    each = found.select("row", "doc_id", "block", "words", family.alias("family"), F.explode(enough).alias("p")).select("row", "doc_id", "block", "family", "p.*", "words")
+    begin = F.greatest(F.col("first") - AROUND, F.lit(0))
+    return each.withColumn("words", F.slice("words", begin + 1, F.col("last") + 1 + AROUND - begin))
+
+
 def _scored(rows: DataFrame, counts: CountVectorizerModel, model: LogisticRegressionModel) -> DataFrame:
-    """Add the best family and its probability."""
-    chances = model.transform(counts.transform(rows)).withColumn("chances", vector_to_array("probability"))
-    best = F.array_max(F.transform(F.slice("chances", 2, len(FAMILIES)), lambda p, k: F.struct(p.alias("chance"), (k + 1).alias("family"))))
-    return chances.withColumn("best", best).drop("features", "rawPrediction", "probability", "prediction", "chances")
+    """Add ``chances``, a probability for every family."""
+    rows = model.transform(counts.transform(rows.withColumn("pairs", word_pairs(F.col("words")))))
+    return rows.withColumn("chances", vector_to_array("probability")).drop("pairs", "features", "rawPrediction", "probability", "prediction")
+
+
+def lowest_sure_level(judged: DataFrame) -> float:
+    """The lowest of some levels above which LEAST_RIGHT of the probabilities in ``judged`` (chance, right) belong to what is right."""
+    levels = [k / 20 for k in range(10, 20)]
+    rows = judged.agg(*(F.avg(F.when(F.col("chance") > level, F.col("right").cast("int"))) for level in levels)).first()
+    return next((level for level, right in zip(levels, rows, strict=True) if right is None or right >= LEAST_RIGHT), levels[-1])
 
 
-def trained(docs: DataFrame) -> tuple[CountVectorizerModel, LogisticRegressionModel, float]:
+def trained(docs: DataFrame, known: list[tuple[int, list[str]]]) -> tuple[CountVectorizerModel, LogisticRegressionModel, float]:
     """Word-pair counts, the regression, and the probability that a notice must exceed."""
     spark = docs.sparkSession
-    notices = templates(spark)
-    known = [(r["family"], r["pairs"]) for r in notices.collect()]
-    vocabulary = sorted({p for _, parts in known for p in parts})
-    counts = CountVectorizerModel.from_vocabulary(vocabulary, "pairs", "features")
-
-    some = docs.select("text").sample(min(1.0, SAMPLE_DOCS / max(docs.count(), 1)), seed=3)
-    sample = paragraphs(some).select(word_pairs(F.col("paragraph")).alias("pairs")).withColumn("near", closest("pairs", known))
-    held = F.pmod(F.xxhash64("pairs"), F.lit(4)) == 0
-    sample = stored(sample.filter("near.share < 0.4 or near.share >= 0.9").select(
-        "pairs", F.when(F.col("near.share") >= 0.9, F.col("near.family")).otherwise(UNKNOWN).alias("family"), held.alias("held")), "paragraphs")
-    varied = notices.select("family", "template", F.explode(F.sequence(F.lit(1), F.lit(VARIANTS))).alias("variant"))
-    words = F.filter(F.split("template", " "), lambda w, k: (F.col("variant") == 1) | (F.pmod(F.xxhash64(w, k, "variant"), F.lit(10)) > 0))
-    made = varied.select(word_pairs(F.array_join(words, " ")).alias("pairs"), "family")
-    nothing = spark.range(50).select(F.array().cast("array<string>").alias("pairs"), F.lit(UNKNOWN).alias("family"))
-    rows = stored(sample.filter("not held").select("pairs", "family").union(made).union(nothing).repartition(4), "training")
+    some = docs.select("doc_id", "text").sample(min(1.0, SAMPLE_DOCS / max(docs.count(), 1)), seed=3)
+    # Of one passage, the template of which it holds most gives the label.
+    best = F.max_by(F.struct("family", "words"), F.struct("share", (F.col("first") - F.col("last")).alias("less"), "family"))
+    found = passages(some, known, RESEMBLING_SHARE).groupBy("row", "doc_id", "block").agg(best.alias("best"), F.max("share").alias("share"))
+    label = F.when(F.col("share") >= 0.9, F.col("best.family")).otherwise(UNKNOWN)
+    sample = stored(found.filter("share < 0.6 or share >= 0.9").select("best.words", label.alias("family"), (F.pmod(F.xxhash64("best.words"), F.lit(4)) == 0).alias("held")), "passages")
+
+    own = {p for _, parts in known for p in parts}
+    common = sample.filter("not held").select(F.explode(F.array_distinct(word_pairs(F.col("words")))).alias("pair")).groupBy("pair").count().filter("count >= 5")
+    around = {r["pair"] for r in common.orderBy(F.col("count").desc(), "pair").limit(COMMON_PAIRS).collect()}
+    counts = CountVectorizerModel.from_vocabulary(sorted(own | around), "pairs", "features")
+
+    varied = templates(spark).select("family", words_of(F.col("template")).alias("all"), F.explode(F.sequence(F.lit(1), F.lit(VARIANTS))).alias("variant"))
+    words = F.filter("all", lambda w, k: (F.col("variant") == 1) | (F.pmod(F.xxhash64(w, k, "variant"), F.lit(10)) > 0))
+    nothing = spark.range(50).select(F.array().cast("array<string>").alias("words"), F.lit(UNKNOWN).alias("family"))
+    rows = sample.filter("not held").select("words", "family").union(varied.select(words.alias("words"), "family")).union(nothing)
+    rows = stored(rows.withColumn("pairs", word_pairs(F.col("words"))).repartition(4), "training")
     model = LogisticRegression(labelCol="family", regParam=1e-4, elasticNetParam=0.5, maxIter=60, family="multinomial").fit(counts.transform(rows))
-    false = _scored(sample.filter(f"held and family = {UNKNOWN}"), counts, model).agg(F.max("best.chance")).first()[0]
-    return counts, model, min(max(false or 0.0, 0.5), 0.9)
+    chance = F.array_max(F.slice("chances", 2, len(FAMILIES)))
+    judged = _scored(sample.filter("held"), counts, model).select(chance.alias("chance"), (F.get("chances", F.col("family")) == chance).alias("right"))
+    return counts, model, lowest_sure_level(judged)
+
+
+def apart(notices: str) -> Column:
+    """Of passages in order of their first word, those that remain when of two that overlap the one with the greater share stays."""
+    def add(kept: Column, new: Column) -> Column:
+        last = F.try_element_at(kept, F.lit(-1))
+        return (F.when(last.isNull() | (last["last"] < new["first"]), F.concat(kept, F.array(new)))
+                .when(new["share"] >= last["share"], F.concat(F.slice(kept, F.lit(1), F.size(kept) - 1), F.array(new))).otherwise(kept))
+    return F.aggregate(notices, F.slice(notices, 1, 0), add)
 
 
 def licence_notices(docs: DataFrame) -> DataFrame:
-    """The confirmed notices: doc_id, line, paragraph, family, probability and the share of the template that it holds."""
-    counts, model, least = trained(docs)
+    """The confirmed notices: doc_id, block, passage, family, probability and the share of the template that it holds."""
     known = [(r["family"], r["pairs"]) for r in templates(docs.sparkSession).collect()]
-    words = telling_words(known)
-    some = docs.filter(has_one_of("text", words)).withColumn("row", F.monotonically_increasing_id())
-    runs = stored(joined_lines(some, words, "row", "doc_id"), "passages")
-    rows = runs.withColumn("paragraph", F.array_join("lines", " ")).withColumn("pairs", word_pairs(F.col("paragraph")))
-    found = stored(_scored(rows, counts, model).filter(F.col("best.chance") > least), "notices")
-
-    def held(first: int, fewer: int) -> Column:
-        part = F.array_join(F.slice("lines", F.lit(first), F.size("lines") - fewer), " ")
-        return share_held(word_pairs(part), known, F.col("best.family"))
-
-    confirmed = found.withColumn("share", held(1, 0)).filter(F.col("share") >= LEAST_SHARE)
-    whole = confirmed.filter((F.col("line") == F.col("last")) | (F.greatest(held(2, 1), held(1, 1)) < F.col("share")))
-    # Of runs that overlap, a single line goes first, then the run that holds most of a template.
-    order = F.struct((F.col("line") < F.col("last")).alias("wrapped"), (-F.col("share")).alias("less"), (F.col("last") - F.col("line")).alias("more"), "line")
-    notice = F.struct(order.alias("order"), "line", "last", "paragraph", F.col("best.chance").alias("probability"), "share")
-    by_family = whole.groupBy("row", "doc_id", F.col("best.family").alias("family")).agg(F.collect_list(notice).alias("all"))
-    first = F.filter("all", lambda x: (x["line"] == x["last"]) | ~F.exists("all", lambda y: (y["order"] < x["order"]) & (y["line"] <= x["last"]) & (y["last"] >= x["line"])))
+    counts, model, least = trained(docs, known)
+    scored = _scored(passages(docs, known, LEAST_SHARE), counts, model).withColumn("probability", F.get("chances", F.col("family")))
+    notice = F.struct("first", "last", "share", "probability", F.array_join("words", " ").alias("passage"))
+    by_family = scored.filter(F.col("probability") > least).groupBy("row", "doc_id", "block", "family").agg(F.sort_array(F.collect_list(notice)).alias("all"))
     names = F.array(*map(F.lit, FAMILIES))
-    return by_family.select("doc_id", F.get(names, F.col("family")).alias("family"), F.explode(first).alias("notice")).select(
-        "doc_id", "notice.line", "notice.paragraph", "family", "notice.probability", "notice.share")
+    return by_family.select("doc_id", "block", F.get(names, F.col("family")).alias("family"), F.explode(apart("all")).alias("notice")).select(
+        "doc_id", "block", "notice.passage", "family", "notice.probability", "notice.share")
 
 
 def licences_query(spark: SparkSession, folder: str) -> DataFrame:
