@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Entity replacements of the cleaning step, applied once each, in this order.
@@ -33,6 +33,14 @@ def clean_html(s: Column) -> Column:
     return F.regexp_replace(s, WHITESPACE_RUN, " ")
 
 
+def register_clean_html(spark: SparkSession) -> None:
+    """Offer ``clean_html`` to SQL text, as a SQL function that Spark inlines into the query."""
+    cleaned = "s"
+    for pattern, text in ((APOSTROPHE_ENTITIES, '"\'"'), (QUOTE_ENTITY, "'\"'"), (AMPERSAND_ENTITY, "'&'"), (SPACE_ENTITIES, "' '"), (WHITESPACE_RUN, "' '")):
+        cleaned = f"regexp_replace({cleaned}, r'{pattern}', {text})"
+    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION clean_html(s STRING) RETURNS STRING RETURN {cleaned}")
+
+
 def contains_unmatched_response(cleaned: Column) -> Column:
     """1 when the bot said it could not help (ordered pieces anywhere in the text), else 0."""
     t = F.lower(cleaned)

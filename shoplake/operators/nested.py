@@ -35,8 +35,8 @@ def tag_names(tags: Column) -> Column:
     return F.filter(names, lambda n: n.isNotNull() & (n != ""))
 
 
-def flatten_details(readable_details: DataFrame) -> DataFrame:
-    """One tags record per readable details row (repeats kept), plus fetched_at and body."""
+def flatten_details(readable_details: DataFrame, *also: str) -> DataFrame:
+    """One tags record per readable details row (repeats kept), plus fetched_at, body and the columns ``also``."""
     d = F.col(_D)
     with_d = readable_details.withColumn(_D, J.data_or_null(F.col(PAYLOAD)))
     return with_d.select(
@@ -51,6 +51,7 @@ def flatten_details(readable_details: DataFrame) -> DataFrame:
         J.text(d, "$.reference_id").alias("ticket_id"),
         "fetched_at",
         "body",
+        *also,
     )
 
 

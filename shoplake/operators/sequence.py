@@ -6,12 +6,11 @@ one task over a third of the data.  ``next_in_order`` splits such hot keys into
 time chunks that are contiguous in the order, computes ``lead`` inside each
 chunk, and carries the first row of every chunk into the previous chunk as a
 marker row so that the last row of a chunk still sees its true successor.
-Only keys with more than ``rows_per_chunk`` rows are split; their list is
-collected with a hard bound before it is broadcast.  A key whose rows bunch
+Only keys with more than ``rows_per_chunk`` rows are split.  A key whose rows bunch
 into a short period overfills some equal-width chunks; those chunks alone are
-split again into equal-width sub-chunks of their own span (a chunk is named by
-its path of chunk numbers, ordered like the times it covers), for a bounded
-number of passes.
+split again into equal-width sub-chunks of their own span, of time or, within one instant, of
+the number that orders its rows, until none is overfull (a chunk is named by
+its path of chunk numbers, ordered like the rows it covers).
 """
 
 from __future__ import annotations
@@ -23,10 +22,10 @@ from pyspark.sql import functions as F
 
 DEFAULT_ROWS_PER_CHUNK = 1_000_000
 MAX_HOT_KEYS = 100_000
-# Passes that split overfull chunks again, and the most chunks one pass may split.
-MAX_SPLIT_PASSES = 2
+# Chunks to split that are broadcast; more of them are joined by a shuffle.
 MAX_SPLIT_CHUNKS = 100_000
 
+_PLACE = "decimal(38,0)"
 _CHUNK, _GHOST, _NEXT, _HOT = "_chunk", "_ghost_row", "_next_row", "_hot_key"
 
 
@@ -60,57 +59,53 @@ def _hot_key_table(df: DataFrame, key: str, t_us, rows_per_chunk: int, max_hot_k
     return stats
 
 
-def _assign_chunks(df: DataFrame, key: str, t_us, hot: DataFrame, splits: list[DataFrame]) -> DataFrame:
+def _assign_chunks(df: DataFrame, key: str, t_us, tie, hot: DataFrame, splits: list[DataFrame]) -> DataFrame:
     """``df`` with ``_chunk`` (array of chunk numbers, one per pass) and ``_hot_key``.
 
     Rows of keys that are not hot get ``[0, 0, ...]``; a chunk that a pass does not split
-    gets 0 appended, so all paths of a key have the same length and order like their times.
+    gets 0 appended, so all paths of a key have the same length and order like their rows.
     """
     joined = df.join(hot, key, "left")
     first = F.coalesce(F.floor((t_us - F.col("_t0")) / F.col("_width")).cast("long"), F.lit(0).cast("long"))
     rows = joined.withColumn(_CHUNK, F.array(first)).withColumn(_HOT, F.col("_width").isNotNull())
     rows = rows.drop("_t0", "_width")
     for level in splits:
-        sub = F.coalesce(F.floor((t_us - F.col("_s0")) / F.col("_swidth")).cast("long"), F.lit(0).cast("long"))
+        place = F.when(F.col("_by_tie"), tie.cast(_PLACE)).otherwise(t_us.cast(_PLACE))
+        sub = F.coalesce(F.floor((place - F.col("_s0")) / F.col("_swidth")).cast("long"), F.lit(0).cast("long"))
         rows = (
             rows.join(level, [key, _CHUNK], "left")
             .withColumn(_CHUNK, F.concat(F.col(_CHUNK), F.array(sub)))
-            .drop("_s0", "_swidth")
+            .drop("_s0", "_swidth", "_by_tie")
         )
     return rows
 
 
-def _split_overfull(timed: DataFrame, key: str, t_us, hot: DataFrame, rows_per_chunk: int) -> list[DataFrame]:
-    """Per pass, the chunks holding more than ``rows_per_chunk`` rows over more than one instant,
-    with the start and width of their sub-chunks (broadcast, each bounded by ``MAX_SPLIT_CHUNKS``).
+def _split_overfull(rows: DataFrame, key: str, t_us, tie, hot: DataFrame, rows_per_chunk: int) -> list[DataFrame]:
+    """Per pass, the chunks holding more than ``rows_per_chunk`` rows, with the start and width of their sub-chunks.
 
-    Counting rows per chunk is a partial aggregate over the key and time columns only.  Rows of
-    one instant cannot be told apart by time, so such a chunk stays whole.
+    A chunk is split by time, or by ``tie`` when all its rows are of one instant; rows equal in both stay together.
+    Counting rows per chunk is a partial aggregate over the key and order columns only.  Each pass at least halves
+    the span of a chunk, so that the passes come to an end.
     """
     splits: list[DataFrame] = []
-    for _ in range(MAX_SPLIT_PASSES):
-        chunked = _assign_chunks(timed.join(hot.select(key), key, "left_semi"), key, t_us, hot, splits)
+    while True:
+        chunked = _assign_chunks(rows.join(hot.select(key), key, "left_semi"), key, t_us, tie, hot, splits)
+        by_tie = F.col("_c1") == F.col("_c0")
+        low = F.when(by_tie, F.col("_n0")).otherwise(F.col("_c0"))
+        span = F.when(by_tie, F.col("_n1")).otherwise(F.col("_c1")) - low
         over = (
             chunked.groupBy(key, _CHUNK)
-            .agg(F.count(F.lit(1)).alias("_n"), F.min(t_us).alias("_c0"), F.max(t_us).alias("_c1"))
-            .filter((F.col("_n") > rows_per_chunk) & (F.col("_c1") > F.col("_c0")))
-            .select(
-                key,
-                _CHUNK,
-                F.col("_c0").alias("_s0"),
-                F.greatest(
-                    F.lit(1).cast("long"),
-                    F.ceil((F.col("_c1") - F.col("_c0") + 1) / F.ceil(F.col("_n") / F.lit(rows_per_chunk))),
-                ).alias("_swidth"),
-            )
+            .agg(F.count(F.lit(1)).alias("_n"), F.min(t_us.cast(_PLACE)).alias("_c0"), F.max(t_us.cast(_PLACE)).alias("_c1"),
+                 F.min(tie.cast(_PLACE)).alias("_n0"), F.max(tie.cast(_PLACE)).alias("_n1"))
+            .filter((F.col("_n") > rows_per_chunk) & (span > 0))
+            .select(key, _CHUNK, low.alias("_s0"), by_tie.alias("_by_tie"),
+                    F.greatest(F.lit(1).cast(_PLACE), F.ceil((span + 1) / F.ceil(F.col("_n") / F.lit(rows_per_chunk))).cast(_PLACE)).alias("_swidth"))
         )
         found = over.limit(MAX_SPLIT_CHUNKS + 1).collect()
-        if not found or len(found) > MAX_SPLIT_CHUNKS:
-            # Nothing overfull, or more chunks than a broadcast may carry: keep the chunks so far
-            # (the result never depends on how rows are split, only the balance of the work does).
-            break
-        splits.append(F.broadcast(timed.sparkSession.createDataFrame(found, over.schema)))
-    return splits
+        if not found:
+            return splits
+        small = len(found) <= MAX_SPLIT_CHUNKS
+        splits.append(F.broadcast(rows.sparkSession.createDataFrame(found, over.schema)) if small else over.checkpoint())
 
 
 def next_in_order(
@@ -128,19 +123,20 @@ def next_in_order(
     follows each row within its ``key`` in (``time_col``, ``tie_col``) order; NULL for the last row.
 
     ``time_col`` must be a non-NULL timestamp and (key, time_col, tie_col) unique.
-    ``stats_from`` may give a cheaper frame with the same keys and times (for example before
+    ``tie_col`` must be a whole number.
+    ``stats_from`` may give a cheaper frame with the same keys, times and ties (for example before
     de-duplication) to size the chunks from; it only affects how work is split, never the result.
     """
     carried = list(dict.fromkeys([time_col, tie_col, *carry]))
-    t_us = F.unix_micros(F.col(time_col))
+    t_us, tie = F.unix_micros(F.col(time_col)), F.col(tie_col)
     sized = stats_from if stats_from is not None else df
     hot = _hot_key_table(sized, key, t_us, rows_per_chunk, max_hot_keys)
 
     if hot is None:
         rows = df.withColumn(_CHUNK, F.array(F.lit(0).cast("long"))).withColumn(_GHOST, F.lit(False))
     else:
-        splits = _split_overfull(sized.select(key, time_col), key, t_us, hot, rows_per_chunk)
-        rows = _assign_chunks(df, key, t_us, hot, splits).withColumn(_GHOST, F.lit(False))
+        splits = _split_overfull(sized.select(key, time_col, tie_col), key, t_us, tie, hot, rows_per_chunk)
+        rows = _assign_chunks(df, key, t_us, tie, hot, splits).withColumn(_GHOST, F.lit(False))
         # First row of every chunk of a hot key, placed at the end of the previous chunk.
         order = F.struct(F.col(time_col), F.col(tie_col))
         heads = (

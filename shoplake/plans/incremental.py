@@ -15,12 +15,11 @@ from shoplake.sources.landed import PAYLOAD
 from shoplake.sources.tables import read_table
 
 
-
 def _one_ms() -> Column:
     return F.expr("INTERVAL 0.001 SECOND")
 
 
-def _instant(now: dt.datetime) -> Column:
+def instant(now: dt.datetime) -> Column:
     if now.tzinfo is None:
         now = now.replace(tzinfo=dt.timezone.utc)
     return F.lit(now).cast("timestamp")
@@ -29,17 +28,15 @@ def _instant(now: dt.datetime) -> Column:
 def high_water_mark(tags: DataFrame, now: dt.datetime) -> DataFrame:
     """One row: the greatest non-NULL start_time of the tags table, else ``now`` minus 24 hours."""
     return tags.agg(
-        F.coalesce(F.max("start_time"), _instant(now) - F.expr("INTERVAL 24 HOURS")).alias("last_start_time")
+        F.coalesce(F.max("start_time"), instant(now) - F.expr("INTERVAL 24 HOURS")).alias("last_start_time")
     )
 
 
-def incremental_window(tags: DataFrame, now: dt.datetime, tz: str = LOCAL_TZ, after: dt.datetime | None = None) -> DataFrame:
+def incremental_window(tags: DataFrame, now: dt.datetime, tz: str = LOCAL_TZ) -> DataFrame:
     """One row: from_time = mark + 1 ms, to_time = min(from_time + 1 day - 1 ms, now), both in epoch
-    ms as well, and label = the local date of from_time.  With ``after``, the window starts after that
-    instant when the mark lies before it."""
-    mark = F.col("last_start_time")
-    frm = (F.greatest(mark, _instant(after)) if after else mark) + _one_ms()
-    to = F.least(frm + F.expr("INTERVAL 1 DAY") - _one_ms(), _instant(now))
+    ms as well, and label = the local date of from_time."""
+    frm = F.col("last_start_time") + _one_ms()
+    to = F.least(frm + F.expr("INTERVAL 1 DAY") - _one_ms(), instant(now))
     return high_water_mark(tags, now).select(frm.alias("from_time"), to.alias("to_time")).select(
         "from_time", "to_time",
         F.unix_millis("from_time").alias("from_ms"), F.unix_millis("to_time").alias("to_ms"),
@@ -79,16 +76,24 @@ def yesterday_window(now: dt.datetime, tz: str = LOCAL_TZ) -> Window:
     return Window(start, end, day)
 
 
-def next_window(tags: DataFrame, now: dt.datetime, tz: str = LOCAL_TZ, after: dt.datetime | None = None) -> Window:
+def next_window(tags: DataFrame, now: dt.datetime, tz: str = LOCAL_TZ) -> Window:
     """The incremental window as Python values (one row); falls back to yesterday when it fails."""
     try:
         # As numbers: collected timestamps would be in the time zone of this machine.
-        row = incremental_window(tags, now, tz, after).select(F.unix_micros("from_time"), F.unix_micros("to_time"), "label").first()
+        row = incremental_window(tags, now, tz).select(F.unix_micros("from_time"), F.unix_micros("to_time"), "label").first()
         return Window(_from_micros(row[0]), _from_micros(row[1]), row["label"])
     except Exception:  # an unreadable mark must not stop the daily run
         return yesterday_window(now, tz)
 
 
+def following_window(window: Window, now: dt.datetime, tz: str = LOCAL_TZ) -> Window:
+    """The window that starts 1 ms after ``window`` ends, a day long or up to ``now``."""
+    now = now.replace(tzinfo=dt.timezone.utc) if now.tzinfo is None else now
+    start = window.to_time + dt.timedelta(milliseconds=1)
+    end = min(start + dt.timedelta(days=1) - dt.timedelta(milliseconds=1), now)
+    return Window(start, end, start.astimezone(ZoneInfo(tz)).date())
+
+
 def _from_micros(n: int) -> dt.datetime:
     return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=n)
 
@@ -121,23 +126,25 @@ def listed_chat_ids(pages: DataFrame) -> DataFrame:
     )
 
 
+def closed_items(pages: DataFrame) -> DataFrame:
+    """Listing items of closed chats that have an id and a start time."""
+    return listing_items(pages).filter((F.col("status") == "closed") & F.col("chat_id").isNotNull() & F.col("start_time").isNotNull())
+
+
 def closed_in_window(pages: DataFrame, department_id: str, from_time: dt.datetime,
                      to_time: dt.datetime) -> DataFrame:
     """Closed listed chats of one department whose start lies in [from_time, to_time], with their
     earliest listed start.  The department filter reaches the page scan."""
-    items = listing_items(pages.filter(F.col("department_id") == department_id))
+    items = closed_items(pages.filter(F.col("department_id") == department_id))
     return (
-        items.filter((F.col("status") == "closed") & F.col("chat_id").isNotNull()
-                     & F.col("start_time").between(_instant(from_time), _instant(to_time)))
+        items.filter(F.col("start_time").between(instant(from_time), instant(to_time)))
         .groupBy("chat_id").agg(F.min("start_time").alias("start_time"))
     )
 
 
 def listed_chats_per_day(pages: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
-    items = listing_items(pages).filter(
-        (F.col("status") == "closed") & F.col("chat_id").isNotNull() & F.col("start_time").isNotNull())
     return (
-        items.withColumn("day", local_date(F.col("start_time"), tz))
+        closed_items(pages).withColumn("day", local_date(F.col("start_time"), tz))
         .groupBy("department_id", "day")
         .agg(F.count_distinct("chat_id").alias("n_chats"), F.count(F.lit(1)).alias("n_items"))
     )

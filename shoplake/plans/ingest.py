@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from shoplake import schemas
 from shoplake.plans import chats as C
-from shoplake.plans.incremental import DEFAULT_DEPARTMENT, DEFAULT_NOW, Window, closed_in_window, next_window
+from shoplake.plans.incremental import DEFAULT_DEPARTMENT, DEFAULT_NOW, Window, closed_in_window, following_window, next_window
 from shoplake.plans.merges import ChatStores, merge_conversations, merge_tags, new_stores
 from shoplake.sinks.files import write_jsonl
 from shoplake.sinks.logs import append_run_log, log_frame
@@ -31,7 +31,7 @@ _log = logging.getLogger(__name__)
 STATUS = "closed"
 
 
-def _landed_for(landed: DataFrame, ids: DataFrame) -> DataFrame:
+def landed_for(landed: DataFrame, ids: DataFrame) -> DataFrame:
     """Landed rows of the listed chats (a semi join; the id list is small and broadcast by AQE)."""
     return landed.join(ids.select("chat_id"), "chat_id", "left_semi")
 
@@ -47,21 +47,18 @@ def land_run(spark: SparkSession, stores: ChatStores, window: Window, run_id: st
 
 
 def ingest_run(spark: SparkSession, pages: DataFrame, details: DataFrame, exports: DataFrame,
-               stores: ChatStores, department_id: str, now: dt.datetime, after: dt.datetime | None = None) -> DataFrame:
-    """One incremental run for ``department_id``; returns its run log row (also appended).
-
-    With ``after``, the window starts later than that instant."""
+               stores: ChatStores, department_id: str, window: Window) -> DataFrame:
+    """One run for the chats of ``department_id`` in ``window``; returns its run log row (also appended)."""
     started = dt.datetime.now(dt.timezone.utc)
     run_id = f"run-{uuid.uuid4().hex[:12]}"
-    window = next_window(stores.tags.read(spark), now, after=after)
     listed = closed_in_window(pages, department_id, window.from_time, window.to_time)
     # Checkpointed: the id list drives several writes and must not be recomputed differently.
     listed = listed.checkpoint()
     n = listed.count()
     landing_uri = None
     if n > 0:
-        run_details = _landed_for(details, listed)
-        run_exports = _landed_for(exports, listed)
+        run_details = landed_for(details, listed)
+        run_exports = landed_for(exports, listed)
         landing_uri = land_run(spark, stores, window, run_id, run_details, run_exports)
         merge_tags(spark, run_details, stores, run_id)
         merge_conversations(spark, run_exports, stores, run_id)
@@ -69,38 +66,38 @@ def ingest_run(spark: SparkSession, pages: DataFrame, details: DataFrame, export
     return append_run_log(spark, stores.run_log, [row])
 
 
-def _inputs(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+def inputs(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     return (read_table(spark, base_dir, "listing_pages"), read_landed(spark, base_dir, "chat_details"),
             read_landed(spark, base_dir, "chat_exports"))
 
 
 def backfill(spark: SparkSession, pages: DataFrame, details: DataFrame, exports: DataFrame,
              stores: ChatStores, department_id: str, now: dt.datetime) -> DataFrame:
-    """Repeat runs, each window after the mark left by the previous run and after its window, until a
-    run reaches ``now`` or finds no listed chats.  One log row per run, in run order."""
-    rows, reached = [], None
+    """Repeat runs, each window after the one before, until a window reaches ``now``.  One log row per run.
+
+    The first window starts at the mark of the tags table.  Windows without chats are logged and passed."""
     end = now.replace(tzinfo=dt.timezone.utc) if now.tzinfo is None else now
-    while reached is None or reached < end:
-        row = ingest_run(spark, pages, details, exports, stores, department_id, now, reached).first()
-        rows.append(tuple(row))
-        if row["num_conversations"] == 0:
-            break
-        reached = row["to_time"].astimezone(dt.timezone.utc)  # collected in this machine's time zone
+    window = next_window(stores.tags.read(spark), now)
+    rows = [tuple(ingest_run(spark, pages, details, exports, stores, department_id, window).first())]
+    while window.to_time < end:
+        window = following_window(window, now)
+        rows.append(tuple(ingest_run(spark, pages, details, exports, stores, department_id, window).first()))
     return log_frame(spark, rows, schemas.RUN_LOG)
 
 
 def all_departments(spark: SparkSession, pages: DataFrame, details: DataFrame, exports: DataFrame,
                     stores: ChatStores, now: dt.datetime) -> DataFrame:
-    """One run per department found on the listing pages, in ascending order; a failing
-    department gets a row with status ``failed`` and does not stop the others."""
+    """One run per department found on the listing pages, in ascending order and over the same window;
+    a failing department gets a row with status ``failed`` and does not stop the others."""
     departments = [r[0] for r in pages.select("department_id").distinct().orderBy("department_id").collect()]
+    window = next_window(stores.tags.read(spark), now)
     rows = []
     for dept in departments:
         try:
-            rows.append(tuple(ingest_run(spark, pages, details, exports, stores, dept, now).first()))
+            rows.append(tuple(ingest_run(spark, pages, details, exports, stores, dept, window).first()))
         except Exception as exc:  # keep going with the next department
             _log.error("run for %s failed: %s", dept, exc)
-            failed = (dt.datetime.now(dt.timezone.utc), dept, "failed", None, None, 0, None, None)
+            failed = (dt.datetime.now(dt.timezone.utc), dept, "failed", window.from_time, window.to_time, 0, None, None)
             rows.append(tuple(append_run_log(spark, stores.run_log, [failed]).first()))
     return log_frame(spark, rows, schemas.RUN_LOG)
 
@@ -110,26 +107,29 @@ def all_departments(spark: SparkSession, pages: DataFrame, details: DataFrame, e
 def chat_ingest_run_query(spark: SparkSession, base_dir: str, department_id: str = DEFAULT_DEPARTMENT,
                           now: dt.datetime = DEFAULT_NOW) -> DataFrame:
     stores = new_stores(spark, base_dir, "ingest")
-    return ingest_run(spark, *_inputs(spark, base_dir), stores, department_id, now)
+    window = next_window(stores.tags.read(spark), now)
+    return ingest_run(spark, *inputs(spark, base_dir), stores, department_id, window)
 
 
 def zero_run_log_query(spark: SparkSession, base_dir: str, department_id: str = DEFAULT_DEPARTMENT,
                        now: dt.datetime = DEFAULT_NOW) -> DataFrame:
-    """The run's log row when its window lists no closed chats of the department; else no rows."""
-    stores = new_stores(spark, base_dir, "zero-run")
-    pages, details, exports = _inputs(spark, base_dir)
-    window = next_window(stores.tags.read(spark), now)
+    """The run's log row when its window lists no closed chats of the department; else no rows.
+
+    Such a run has no use for the stores, so that none are made for it."""
+    pages, details, exports = inputs(spark, base_dir)
+    window = next_window(read_table(spark, base_dir, "tag_store"), now)
     if not closed_in_window(pages, department_id, window.from_time, window.to_time).isEmpty():
         return log_frame(spark, [], schemas.RUN_LOG)
-    return ingest_run(spark, pages, details, exports, stores, department_id, now)
+    stores = new_stores(spark, base_dir, "zero-run", tags=False, conversations=False)
+    return ingest_run(spark, pages, details, exports, stores, department_id, window)
 
 
-def chat_backfill_catchup_query(spark: SparkSession, base_dir: str, department_id: str = DEFAULT_DEPARTMENT,
-                                now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+def chat_backfill_catchup_query(spark: SparkSession, base_dir: str, department_id: str = "dept-billing",
+                                now: dt.datetime = dt.datetime(2025, 1, 3, 12, tzinfo=dt.timezone.utc)) -> DataFrame:
     stores = new_stores(spark, base_dir, "backfill")
-    return backfill(spark, *_inputs(spark, base_dir), stores, department_id, now)
+    return backfill(spark, *inputs(spark, base_dir), stores, department_id, now)
 
 
 def all_departments_run_query(spark: SparkSession, base_dir: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
     stores = new_stores(spark, base_dir, "all-departments")
-    return all_departments(spark, *_inputs(spark, base_dir), stores, now)
+    return all_departments(spark, *inputs(spark, base_dir), stores, now)

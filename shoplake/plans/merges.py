@@ -12,25 +12,28 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake import schemas
 from shoplake.functions.timefmt import local_date
+from shoplake.operators import nested as N
 from shoplake.operators.latest import keep_latest
 from shoplake.plans import chats as C
+from shoplake.plans.reports import outcomes_by_tag
 from shoplake.session import run_folder
 from shoplake.sinks.files import write_jsonl
 from shoplake.sinks.logs import append_run_log
-from shoplake.sinks.staging import load_staging
+from shoplake.sinks.staging import Load, load_readable, load_staging
 from shoplake.sinks.store import DayTable
-from shoplake.sources.landed import quarantined, read_landed
+from shoplake.sources.landed import read_landed, with_payload
 from shoplake.sources.tables import read_table
 from pyspark.sql import types as T
 
 STAGED_TAGS = T.StructType([*schemas.TAGS.fields, T.StructField("fetched_at", T.TimestampType()),
                             T.StructField("body", T.StringType())])
-STAGED_CONVERSATIONS = T.StructType([*schemas.CONVERSATIONS_STAGED.fields, T.StructField("body", T.StringType())])
+STAGED_CONVERSATIONS = T.StructType([*schemas.CONVERSATIONS_STAGED.fields, T.StructField("body", T.StringType()),
+                                     T.StructField("landed_chat_id", T.StringType())])
 
 
 @dataclass(frozen=True)
@@ -38,16 +41,15 @@ class ChatStores:
     """Where one deployment of the chat pipeline keeps its tables, logs and landing files."""
 
     root: str
-    prefix: str
+    database: str
 
     @property
     def tags(self) -> DayTable:
-        return DayTable(f"{self.prefix}_tags", f"{self.root}/tags", schemas.TAGS, "start_time", "start_date",
-                        "chat_id")
+        return DayTable("tags", self.root, self.database, schemas.TAGS, "start_time", "start_date", "chat_id")
 
     @property
     def conversations(self) -> DayTable:
-        return DayTable(f"{self.prefix}_conversations", f"{self.root}/conversations", schemas.CONVERSATIONS,
+        return DayTable("conversations", self.root, self.database, schemas.CONVERSATIONS,
                         "chat_start_time", "chat_date", "chat_id", ("operating_system", "chat_closed_by"))
 
     @property
@@ -88,41 +90,48 @@ def new_stores(spark: SparkSession, base_dir: str, label: str, tags: bool = True
     return stores
 
 
-def set_aside(spark: SparkSession, landed: DataFrame, source: str, stores: ChatStores, run_id: str) -> int:
-    """Append unreadable landed rows to the quarantine folder; returns how many there were."""
-    obs = Observation(f"quarantine-{source}")
-    bad = quarantined(landed, source).withColumn("quarantine_run_id", F.lit(run_id))
-    bad.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("append").partitionBy("source").parquet(stores.quarantine)
-    return int(obs.get["n"])
-
-
 @dataclass(frozen=True)
 class MergeReport:
+    """Counts of a merge, the ids of the chats that it added or replaced, and those under which readable payloads landed."""
+
     source: str
     quarantined: int
     staged: int
+    chats: DataFrame
+    landed: DataFrame
+
+
+def _staged(spark: SparkSession, landed: DataFrame, source: str, stores: ChatStores, run_id: str) -> Load:
+    """Parse landed payloads once: the readable ones flattened into a staging table, the others to quarantine."""
+    parsed = with_payload(landed).withColumn("_bad", F.when(~F.col("_readable"), F.struct("chat_id", "fetched_at", "run_id", "body")))
+    if source == "chat_details":
+        flat, table, schema = N.flatten_details(parsed, "_bad"), "tags_staging", STAGED_TAGS
+    else:
+        flat, table, schema = N.export_frame(parsed).select(*N.conversation_columns().values(), "body", F.col("chat_id").alias("landed_chat_id"), "_bad"), "conversations_staging", STAGED_CONVERSATIONS
+    load = load_readable(spark, flat, "_bad", f"{stores.database}.{table}", stores.staging_root, schema)
+    if load.set_aside is not None:
+        (load.set_aside.select(F.lit(source).alias("source"), "*", F.lit(run_id).alias("quarantine_run_id"))
+         .write.mode("append").partitionBy("source").parquet(stores.quarantine))
+    return load
 
 
 def merge_tags(spark: SparkSession, details: DataFrame, stores: ChatStores, run_id: str) -> MergeReport:
     """Flatten details, quarantine the unreadable, stage, keep the latest per chat, upsert into tags."""
-    n_bad = set_aside(spark, details, "chat_details", stores, run_id)
-    staged = load_staging(spark, C.flattened_details(details), f"{stores.prefix}_tags_staging",
-                          stores.staging_root, STAGED_TAGS)
+    load = _staged(spark, details, "chat_details", stores, run_id)
     order = [F.col("end_time"), F.col("start_time"), F.col("fetched_at"), F.col("body")]
-    kept = keep_latest(staged, "chat_id", order).select(*schemas.TAG_COLUMNS)
-    stores.tags.merge(spark, kept, "chat_id", stores.scratch("tags-merge"))
-    return MergeReport("chat_details", n_bad, staged.count())
+    kept = keep_latest(load.rows, "chat_id", order).select(*schemas.TAG_COLUMNS)
+    stores.tags.merge(spark, kept, stores.scratch("tags-merge"))
+    return MergeReport("chat_details", load.n_set_aside, load.n_rows, *[load.rows.select("chat_id").distinct()] * 2)
 
 
 def merge_conversations(spark: SparkSession, exports: DataFrame, stores: ChatStores, run_id: str) -> MergeReport:
     """Flatten exports, quarantine the unreadable, stage, keep the latest per chat, clean, flag, upsert."""
-    n_bad = set_aside(spark, exports, "chat_exports", stores, run_id)
-    staged = load_staging(spark, C.flattened_exports(exports), f"{stores.prefix}_conversations_staging",
-                          stores.staging_root, STAGED_CONVERSATIONS)
-    kept = keep_latest(staged, "chat_id", [F.col("run_timestamp"), F.col("body")])
+    load = _staged(spark, exports, "chat_exports", stores, run_id)
+    kept = keep_latest(load.rows, "chat_id", [F.col("run_timestamp"), F.col("body")])
     final = C.finalise_conversations(kept.select(*schemas.STAGED_COLUMNS))
-    stores.conversations.merge(spark, final, "chat_id", stores.scratch("conversations-merge"))
-    return MergeReport("chat_exports", n_bad, staged.count())
+    stores.conversations.merge(spark, final, stores.scratch("conversations-merge"))
+    return MergeReport("chat_exports", load.n_set_aside, load.n_rows, load.rows.select("chat_id").distinct(),
+                       load.rows.select(F.col("landed_chat_id").alias("chat_id")).distinct())
 
 
 def _now() -> dt.datetime:
@@ -162,17 +171,24 @@ def merge_conversations_job_query(spark: SparkSession, base_dir: str) -> DataFra
     return stores.conversations.read(spark).select(*schemas.CONVERSATION_COLUMNS)
 
 
+def bot_outcomes_by_tag_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Both merges, then how the bot did per chat tag."""
+    stores = new_stores(spark, base_dir, "outcomes-by-tag")
+    merge_all(spark, *_landed(spark, base_dir), stores)
+    return outcomes_by_tag(stores.conversations.read(spark), stores.tags.read(spark))
+
+
 def tags_partitioned_by_day_query(spark: SparkSession, base_dir: str) -> DataFrame:
     stores = new_stores(spark, base_dir, "tags-by-day", conversations=False)
     details, _ = _landed(spark, base_dir)
     merge_tags(spark, details, stores, f"merge-{uuid.uuid4().hex[:12]}")
-    return spark.read.table(stores.tags.name).select(*schemas.TAG_COLUMNS, "start_date")
+    return spark.read.table(stores.tags.table).select(*schemas.TAG_COLUMNS, "start_date")
 
 
 def conversations_partitioned_by_day_query(spark: SparkSession, base_dir: str) -> DataFrame:
     stores = new_stores(spark, base_dir, "conversations-by-day")
     merge_all(spark, *_landed(spark, base_dir), stores)
-    return spark.read.table(stores.conversations.name).select(*schemas.CONVERSATION_COLUMNS, "chat_date")
+    return spark.read.table(stores.conversations.table).select(*schemas.CONVERSATION_COLUMNS, "chat_date")
 
 
 def conversation_rerun_idempotent_query(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -206,9 +222,9 @@ def landing_files_by_date_query(spark: SparkSession, base_dir: str) -> DataFrame
 
 def retention_30d_query(spark: SparkSession, base_dir: str, today: dt.date = dt.date(2025, 1, 1),
                         days: int = 30) -> DataFrame:
-    """Expired day partitions (older than ``today`` - ``days``) emptied; the remaining rows."""
+    """Expired day partitions (older than ``today`` - ``days``) dropped; the remaining rows."""
     stores = new_stores(spark, base_dir, "retention", tags=False)
-    stores.conversations.drop_days_before(spark, today - dt.timedelta(days=days), stores.scratch("retention"))
+    stores.conversations.drop_days_before(spark, today - dt.timedelta(days=days))
     return stores.conversations.read(spark).select(*schemas.CONVERSATION_COLUMNS)
 
 

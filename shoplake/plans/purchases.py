@@ -8,7 +8,7 @@ once, and analyses that depend on time order skip rows with unreadable dates.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplake.operators.joins import checked_broadcast
@@ -134,6 +134,37 @@ def distinct_items_per_customer(raw: DataFrame) -> DataFrame:
     )
 
 
+def products_bought_together(raw: DataFrame, rows_per_part: int = 1000) -> DataFrame:
+    """For every two products, how many customers bought both, and their share of each product's customers.
+
+    Names compare in lower case without outer spaces.  A customer's distinct products are paired in parts of
+    ``rows_per_part``, so that the pairs of an account that buys everything are made by many tasks.
+    """
+    name = F.lower(F.trim("product_name"))
+    bought = raw.select("customer_id", name.alias("product")).filter("product <> ''").distinct()
+    sized = bought.withColumn("parts", F.ceil(F.count(F.lit(1)).over(Window.partitionBy("customer_id")) / F.lit(rows_per_part)).cast("int"))
+    a = sized.select("customer_id", F.col("product").alias("product_a"), F.pmod(F.xxhash64("product"), "parts").cast("int").alias("part"))
+    b = sized.select("customer_id", F.col("product").alias("product_b"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    pairs = a.join(b, ["customer_id", "part"]).filter("product_a < product_b").groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("n_customers"))
+    buyers = bought.groupBy("product").agg(F.count(F.lit(1)).alias("n"))
+    for side in "ab":
+        pairs = pairs.join(buyers.select(F.col("product").alias(f"product_{side}"), F.col("n").alias(f"n_{side}")), f"product_{side}")
+    return pairs.select("product_a", "product_b", "n_customers", *((F.col("n_customers") / F.col(f"n_{s}")).alias(f"share_of_{s}") for s in "ab"))
+
+
+def return_after_first_product(raw: DataFrame) -> DataFrame:
+    """By the product that customers bought first: how many came back on a later day, and after how many days.
+
+    A customer's first day is found before the first later one, both by aggregates that combine before they shuffle."""
+    first = first_purchase_per_customer(raw).select("customer_id", F.lower(F.trim("product_name")).alias("first_product"),
+                                                    F.to_date("transaction_time").alias("first_day"))
+    days = timed_rows(raw).select("customer_id", F.to_date("transaction_time").alias("day")).distinct()
+    again = days.join(first, "customer_id").filter("day > first_day").groupBy("customer_id").agg(F.min("day").alias("next_day"))
+    gap = F.date_diff("next_day", "first_day")
+    return first.join(again, "customer_id", "left").groupBy("first_product").agg(
+        F.count(F.lit(1)).alias("n_customers"), F.count("next_day").alias("n_returned"), F.avg(gap).alias("avg_days_to_return"))
+
+
 def catalogue_lookup(spark: SparkSession, products: DataFrame) -> DataFrame:
     """lower-case purchase name -> (product_id, category, price), from the fixed id mapping."""
     mapping = spark.createDataFrame(list(NAME_TO_PRODUCT_ID.items()), "name_key string, product_id long")
@@ -210,6 +241,14 @@ def _shoppers(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "shoppers")
 
 
+def products_bought_together_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    return products_bought_together(_purchases(spark, base_dir))
+
+
+def return_after_first_product_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    return return_after_first_product(_purchases(spark, base_dir))
+
+
 def _products(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "products")
 

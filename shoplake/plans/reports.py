@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplake.functions.text import register_clean_html
 from shoplake.functions.timefmt import local_date
 from shoplake.plans.incremental import listing_items
 from shoplake.sources.landed import read_landed, with_payload
@@ -42,6 +43,32 @@ def closer_counts_by_os(conversations: DataFrame) -> DataFrame:
     )
 
 
+FIRST_QUESTIONS = """
+    SELECT clean_html(first_message) AS question, count(*) AS n_chats, sum(contains_unmatched_response) AS n_unmatched,
+           sum(asked_to_speak_with_agent) AS n_agent_requests
+    FROM {conversations} WHERE first_message IS NOT NULL GROUP BY ALL"""
+
+
+def first_questions(conversations: DataFrame) -> DataFrame:
+    """What visitors ask first, cleaned, and how often the bot failed on each question."""
+    register_clean_html(conversations.sparkSession)
+    return conversations.sparkSession.sql(FIRST_QUESTIONS, conversations=conversations)
+
+
+def outcomes_by_tag(conversations: DataFrame, tags: DataFrame) -> DataFrame:
+    """Per tag, how many chats carried it, how often the bot failed or an agent was asked for, and their ratings.
+
+    Chats pair with their tag records on chat_id; a tag repeated in one record counts once."""
+    carried = tags.select("chat_id", F.explode(F.array_distinct("tags")).alias("tag")).filter("chat_id IS NOT NULL AND tag IS NOT NULL")
+    return conversations.join(carried, "chat_id").groupBy("tag").agg(
+        F.count(F.lit(1)).alias("n_chats"),
+        F.sum("contains_unmatched_response").cast("long").alias("n_unmatched"),
+        F.sum("asked_to_speak_with_agent").cast("long").alias("n_agent_requests"),
+        F.count("happiness_rating").alias("n_rated"),
+        F.avg("happiness_rating").alias("avg_happiness_rating"),
+    )
+
+
 def tag_counts_by_day(tags: DataFrame) -> DataFrame:
     """Chats carrying each exact tag per UTC day of start; a tag repeated in one row counts once."""
     return (
@@ -115,3 +142,7 @@ def missing_payloads_query(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def lagos_date_label_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return lagos_date_label(read_table(spark, base_dir, "tag_store"))
+
+
+def first_question_report_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    return first_questions(read_table(spark, base_dir, "conversation_store"))

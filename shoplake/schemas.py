@@ -27,6 +27,12 @@ PRODUCTS = _struct(("product_id", L), ("product_name", S), ("category", S), ("pr
 LANDED = _struct(("chat_id", S), ("fetched_at", TS), ("run_id", S), ("body", S))
 LISTING_PAGES = _struct(("page_id", L), ("department_id", S), ("fetched_at", TS), ("body", S))
 
+# Recorded answers of the chat service, one for each try of a request.
+API_RESPONSES = _struct(
+    ("response_id", L), ("pull_id", L), ("endpoint", S), ("department_id", S), ("page", L), ("chat_id", S),
+    ("attempt", L), ("status", L), ("received_at", TS), ("body", S),
+)
+
 MESSAGE_META = _struct(("articles", T.ArrayType(S)), ("flow_rating", L))
 MESSAGE = _struct(("id", S), ("sender", S), ("message", S), ("meta", MESSAGE_META))
 CHAT = T.ArrayType(MESSAGE)
@@ -73,4 +79,5 @@ TABLES = {
     "chat_exports": LANDED,
     "tag_store": TAGS,
     "conversation_store": CONVERSATIONS,
+    "api_responses": API_RESPONSES,
 }

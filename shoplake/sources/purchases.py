@@ -53,10 +53,11 @@ def dated_purchases(raw: DataFrame) -> DataFrame:
 
 
 def timed_rows(raw: DataFrame) -> DataFrame:
-    """customer_id, product_name and parsed time of every landed row with a readable date,
+    """customer_id, product_name, parsed time and ``txn_no`` of every landed row with a readable date,
     copies included: a cheap input for sizing work per customer (no de-duplication shuffle)."""
     return (
-        raw.select("customer_id", "product_name", parse_purchase_time(F.col("transaction_date")).alias("transaction_time"))
+        raw.select("customer_id", "product_name", parse_purchase_time(F.col("transaction_date")).alias("transaction_time"),
+                   transaction_number(F.col("transaction_id")).alias("txn_no"))
         .filter(F.col("transaction_time").isNotNull())
     )
 

@@ -58,10 +58,3 @@ def read_source(spark: SparkSession, kind: str, location: str, schema: T.StructT
     if kind == "table":
         return spark.read.table(location)
     raise ValueError(f"unknown source kind {kind!r}; expected one of {SOURCE_KINDS}")
-
-
-def load_inputs(spark: SparkSession, specs: Mapping[str, tuple[str, str]]) -> dict[str, DataFrame]:
-    """Read several named sources at once: ``{name: (kind, location)}`` -> ``{name: DataFrame}``."""
-    if not specs:
-        raise ValueError("no inputs requested")
-    return {name: read_source(spark, kind, location) for name, (kind, location) in specs.items()}

@@ -20,6 +20,9 @@ QUERIES = {
     "phone_buds_pairs": purchases.phone_buds_pairs_query,
     "revenue_by_product": purchases.revenue_by_product_query,
     "product_id_mapping": purchases.product_id_mapping_query,
+    "products_bought_together": purchases.products_bought_together_query,
+    "return_after_first_product": purchases.return_after_first_product_query,
+    "first_question_report": reports.first_question_report_query,
     "csv_purchases_roundtrip": purchases.csv_purchases_roundtrip_query,
     "top3_revenue_per_category": workflows.top3_revenue_per_category_query,
     "phone_then_buds_buyers": workflows.phone_then_buds_buyers_query,

@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from shoplake.operators import sequence
 from shoplake.operators.sequence import first_in_order, next_in_order
 
 BASE = dt.datetime(2024, 1, 1)
@@ -81,16 +83,30 @@ def _bunched_rows(seed: int):
     return rows
 
 
-def test_next_in_order_splits_bunched_chunks(spark):
-    from shoplake.operators.sequence import _hot_key_table, _split_overfull
+def _largest_chunk(df, target: int) -> int:
+    t_us, tie = F.unix_micros("t"), F.col("n")
+    hot = sequence._hot_key_table(df, "k", t_us, target, 100)
+    splits = sequence._split_overfull(df.select("k", "t", "n"), "k", t_us, tie, hot, target)
+    return sequence._assign_chunks(df, "k", t_us, tie, hot, splits).groupBy("k", "_chunk").count().agg(F.max("count")).first()[0]
+
 
+def test_next_in_order_splits_bunched_chunks(spark):
     rows = _bunched_rows(5)
     df = spark.createDataFrame(rows, "k string, t timestamp, n long, v string")
-    t_us = F.unix_micros(F.col("t"))
-    hot = _hot_key_table(df, "k", t_us, 20, 100)
-    assert hot is not None
-    assert len(_split_overfull(df.select("k", "t"), "k", t_us, hot, 20)) >= 1
+    assert _largest_chunk(df, 20) <= 20
     for chunk in (4, 20, 1_000_000):
         got = next_in_order(df, "k", "t", "n", ["v"], rows_per_chunk=chunk).collect()
         assert len(got) == len(rows)
         assert {r.n: (r.next_v, r.next_t) for r in got} == _brute(rows)
+
+
+@pytest.mark.parametrize("most_broadcast", [100_000, 0])
+def test_purchases_of_one_day_are_split_by_their_numbers(spark, monkeypatch, most_broadcast):
+    monkeypatch.setattr(sequence, "MAX_SPLIT_CHUNKS", most_broadcast)
+    rnd = random.Random(6)
+    numbers = rnd.sample(range(100), 60) + rnd.sample(range(10**15, 10**15 + 10**4), 140)
+    rows = [("hot", BASE, n, str(n % 7)) for n in numbers] + [("other", BASE, 10**16, "x")]
+    df = spark.createDataFrame(rows, "k string, t timestamp, n long, v string")
+    assert _largest_chunk(df, 25) <= 25
+    got = next_in_order(df, "k", "t", "n", ["v"], rows_per_chunk=25).collect()
+    assert {r.n: (r.next_v, r.next_t) for r in got} == _brute(rows) and len(got) == len(rows)

@@ -1,4 +1,4 @@
-"""The five purchase workflows on a ten-purchase shop, and the skip-if-empty job log."""
+"""The five purchase workflows on a small shop, and the skip-if-empty job log."""
 
 from __future__ import annotations
 
@@ -13,17 +13,19 @@ from shoplake.plans import purchases as P
 from shoplake.plans import workflows as W
 from shoplake.session import run_folder
 
-# Made-up purchases: four shoppers, ten purchases in February 2022.
+# A made-up shop: five customers of three towns, of whom one has never bought anything.
 PURCHASES = [
-    ("11", "105", "Lumo Phone", "2022-02-01"), ("14", "105", "Lumo Buds", "2022-02-04"),
-    ("18", "105", "Lumo Book", "2022-02-08"), ("12", "106", "Lumo Phone", "2022-02-02"),
-    ("16", "106", "Lumo Book", "2022-02-06"), ("20", "106", "Lumo Buds", "2022-02-10"),
-    ("13", "107", "Lumo Buds", "2022-02-03"), ("17", "107", "Lumo Phone", "2022-02-07"),
-    ("15", "108", "Lumo Phone", "2022-02-05"), ("19", "108", "Lumo Buds", "2022-02-09"),
+    ("901", "7001", "Lumo Slate", "2031-05-02 08:15:00"), ("902", "7001", "Lumo Phone", "2031-05-02 19:40:00"),
+    ("903", "7001", "Lumo Buds", "2031-05-03 07:40:00"), ("904", "7001", "Lumo Phone", "2031-06-10"),
+    ("905", "7001", "Lumo Buds", "2031-06-12"), ("906", "7002", "Lumo Buds", "2031-05-20"),
+    ("907", "7002", "Lumo Phone", "2031-05-20"), ("908", "7003", "Lumo Phone", "2031-07-01T10:00:00Z"),
+    ("909", "7003", "Gift Card", "2031-07-01T10:00:01Z"), ("910", "7003", "Lumo Buds", "2031-07-05T10:00:00Z"),
+    ("911", "7004", "Lumo Book", "2031-08-08"), ("912", "7004", None, "2031-08-09"), ("913", "7002", "Lumo Buds", "sometime"),
 ]
-SHOPPERS = [("105", "Eva", dt.date(2022, 1, 1), "Ohio"), ("106", "Frank", dt.date(2022, 2, 1), "Nevada"),
-            ("107", "Grace", dt.date(2022, 3, 1), "Colorado"), ("108", "Henry", dt.date(2022, 4, 1), "Utah")]
-PRODUCTS = [(5, "Lumo Phone", "phone", 1000), (6, "Lumo Buds", "audio", 200), (7, "Lumo Book", "laptop", 1500)]
+SHOPPERS = [("7001", "Imke", dt.date(2030, 3, 9), "Tromsø"), ("7002", "Tariq", None, "Leeds"), ("7003", "Wen", dt.date(2031, 6, 30), "Leeds"),
+            ("7004", "Odalys", dt.date(2029, 12, 1), None), ("7005", "Bram", dt.date(2031, 1, 1), "Gent")]
+PRODUCTS = [(5, "Lumo Phone", "phone", "640.50"), (6, "Lumo Buds", "audio", "89.90"), (7, "Lumo Book", "laptop", "1210.00"),
+            (8, "Lumo Slate", "tablet", "415.25")]
 
 
 @pytest.fixture(scope="module")
@@ -42,31 +44,31 @@ def _rows(df):
 
 
 def test_phone_then_buds(spark, shop):
-    assert _rows(W.phone_then_buds_buyers_query(spark, shop)) == [("105", "Eva", "Ohio"), ("108", "Henry", "Utah")]
+    assert _rows(W.phone_then_buds_buyers_query(spark, shop)) == [("7001", "Imke", "Tromsø")] * 2
 
 
 def test_only_phone_and_buds(spark, shop):
-    got = _rows(W.only_phone_and_buds_buyers_query(spark, shop))
-    assert got == [("107", "Grace", "Colorado"), ("108", "Henry", "Utah")]
+    assert _rows(W.only_phone_and_buds_buyers_query(spark, shop)) == [("7002", "Tariq", "Leeds")]
 
 
 def test_products_after_first(spark, shop):
-    got = _rows(W.products_after_first_purchase_query(spark, shop))
-    assert got == [("105", "Eva", "Ohio", "Lumo Phone", ["Lumo Book", "Lumo Buds"]),
-                   ("106", "Frank", "Nevada", "Lumo Phone", ["Lumo Book", "Lumo Buds"]),
-                   ("107", "Grace", "Colorado", "Lumo Buds", ["Lumo Phone"]),
-                   ("108", "Henry", "Utah", "Lumo Phone", ["Lumo Buds"])]
+    got = {r[0]: r[3:] for r in _rows(W.products_after_first_purchase_query(spark, shop))}
+    assert got["7001"] == ("Lumo Slate", ["Lumo Buds", "Lumo Phone"])
+    assert got["7002"] == ("Lumo Buds", ["Lumo Phone"])
+    assert got["7003"] == ("Lumo Phone", ["Gift Card", "Lumo Buds"])
+    assert "7005" not in got
 
 
 def test_avg_gap(spark, shop):
-    got = _rows(W.avg_gap_phone_to_buds_query(spark, shop))
-    assert got == [("105", "Eva", "Ohio", 259200.0, 3.0), ("106", "Frank", "Nevada", 691200.0, 8.0),
-                   ("108", "Henry", "Utah", 345600.0, 4.0)]
+    half_a_day, two_days, four_days = 43_200, 172_800, 345_600
+    mean = (half_a_day + two_days) / 2
+    assert _rows(W.avg_gap_phone_to_buds_query(spark, shop)) == [
+        ("7001", "Imke", "Tromsø", mean, 1.25), ("7003", "Wen", "Leeds", float(four_days), 4.0)]
 
 
 def test_top3(spark, shop):
-    got = [(c, n, float(v)) for c, n, v in _rows(W.top3_revenue_per_category_query(spark, shop))]
-    assert got == [("audio", "Lumo Buds", 800.0), ("laptop", "Lumo Book", 3000.0), ("phone", "Lumo Phone", 4000.0)]
+    got = [(c, n, str(v)) for c, n, v in _rows(W.top3_revenue_per_category_query(spark, shop))]
+    assert got == [("audio", "Lumo Buds", "449.50"), ("laptop", "Lumo Book", "1210.00"), ("phone", "Lumo Phone", "2562.00"), ("tablet", "Lumo Slate", "415.25")]
 
 
 def test_empty_result_is_skipped_and_writes_nothing(spark, shop):
