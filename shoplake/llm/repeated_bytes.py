@@ -6,8 +6,8 @@ strings have equal anchors, so that three steps suffice:
 
 1. Anchors that stand in two different texts are found by a shuffle of their hashes.
 2. Around each of those, the bytes of all strings that have this anchor (a context) go to the
-   task of the anchor.  Equal contexts are one; only where an anchor has different ones are their
-   suffixes sorted.
+   task of the anchor, without the anchor itself, which is the same in all.  Equal contexts are one;
+   only where an anchor has different ones are their suffixes sorted.
 3. Bucket-pointer refinement sorts them: suffixes are put into buckets by their first STEP bytes,
    and buckets are refined by the buckets of the suffixes that start where the sorted part ends; each
    refinement doubles the sorted length and serves the next, up to LENGTH.  Suffixes left in a bucket
@@ -15,8 +15,8 @@ strings have equal anchors, so that three steps suffice:
 
 Of documents with the same text only the one with the smallest id takes part; the others lose
 everything, if they are long enough.  Defined results: a NULL text is empty; a NULL doc_id is
-smaller than any other; rows with the same doc_id don't remove each other's text; an empty table
-gives an empty result.
+smaller than any other; rows with the same doc_id don't remove each other's text, and each loses only
+what it holds itself; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -25,7 +25,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import zstandard
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplake.llm.rows import text_key
@@ -38,17 +39,19 @@ STEP = 8
 SORTED_BYTES = 8 << 20  # contexts that are settled together
 SETTLED = -(1 << 62)
 NO_ID = -(1 << 63)  # stands for NULL
+FILLER = b"\xff" * ANCHOR  # stands for an anchor; no text has such bytes
+TWIN_BITS = 40  # of a start lie below the number that tells rows of one id apart
 
 _PLACE_BITS = np.uint64(26)
 _PLACES = (np.uint64(1) << _PLACE_BITS) - np.uint64(1)
 
 
-def contexts(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First and last start of each run of strings with one anchor, in order, and the anchor's hash."""
+def contexts(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """First and last start of each run of strings with one anchor, in order, and the anchor's place and hash."""
     n = len(texts.data)
     none = np.zeros(0, np.int64)
     if n < LENGTH:
-        return none, none, np.zeros(0, np.uint64)
+        return none, none, none, np.zeros(0, np.uint64)
     at = np.arange(n - ANCHOR + 1)
     hashes = texts.span_hashes(texts.hashes(), at, at + ANCHOR)
     least, width, window = (hashes & ~_PLACES) | (at.astype(np.uint64) & _PLACES), 1, LENGTH - ANCHOR + 1
@@ -60,18 +63,19 @@ def contexts(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     rows = texts.row_of(starts)
     whole = np.flatnonzero(starts + LENGTH <= texts.offsets[rows + 1])
     if not len(whole):
-        return none, none, np.zeros(0, np.uint64)
+        return none, none, none, np.zeros(0, np.uint64)
     new = np.ones(len(whole), bool)
     new[1:] = (anchors[whole][1:] != anchors[whole][:-1]) | (rows[whole][1:] != rows[whole][:-1])
     first = np.flatnonzero(new)
-    return whole[first], whole[np.append(first[1:], len(whole)) - 1], hashes[anchors[whole[first]]]
+    places = anchors[whole[first]]
+    return whole[first], whole[np.append(first[1:], len(whole)) - 1], places, hashes[places]
 
 
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keys = batch.column(0).to_numpy()
         for texts in passes(batch.column(1)):
-            first, _, hashes = contexts(texts)
+            first, _, _, hashes = contexts(texts)
             yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(keys[texts.first_row + texts.row_of(first)])], ["anchor", "text_key"])
 
 
@@ -91,19 +95,34 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(anchors[wanted]), pa.array(keys[wanted])], ["anchor", "text_key"])
 
 
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compress the texts, which are in the last column, for their way through shuffles."""
+    pack = zstandard.ZstdCompressor(level=3, write_content_size=True).compress
+    for batch in batches:
+        texts = pa.array([pack((t.as_py() or "").encode()) for t in batch.column(2)], pa.binary())
+        yield pa.RecordBatch.from_arrays([*batch.columns[:2], texts], ["id", "text_key", "packed"])
+
+
+def _unpacked(column: pa.Array) -> pa.Array:
+    unpack = zstandard.ZstdDecompressor().decompress
+    return pa.array([unpack(t.as_py()) for t in column], pa.large_binary()).cast(pa.large_string())
+
+
 def _around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The contexts of the anchors that a text shares."""
+    """The contexts of the anchors that a text shares; each begins with the number of bytes before its anchor."""
     for batch in batches:
-        ids, shared = batch.column(0).to_numpy(), batch.column(2)
-        for texts in passes(batch.column(1)):
-            first, last, hashes = contexts(texts)
+        ids, shared, twins = batch.column(0).to_numpy(), batch.column(2), batch.column(3).to_numpy().astype(np.int64) << TWIN_BITS
+        for texts in passes(_unpacked(batch.column(1))):
+            first, last, anchors, hashes = contexts(texts)
             rows = texts.row_of(first)
             mine = [np.isin(hashes[slice(*np.searchsorted(rows, [r, r + 1]))].view(np.int64), shared[texts.first_row + r].values.to_numpy()) for r in range(len(texts))]
             wanted = np.flatnonzero(np.concatenate(mine))
-            data = texts.data.tobytes()
+            data, owners = texts.data.tobytes(), texts.first_row + rows[wanted]
+            found = [bytes((at - a,)) + data[a:at] + data[at + ANCHOR:b + LENGTH]
+                     for a, at, b in zip(first[wanted].tolist(), anchors[wanted].tolist(), last[wanted].tolist(), strict=True)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes[wanted].view(np.int64)), pa.array(ids[texts.first_row + rows[wanted]]), pa.array(first[wanted] - texts.offsets[rows[wanted]]),
-                 pa.array([data[a:b + LENGTH] for a, b in zip(first[wanted].tolist(), last[wanted].tolist(), strict=True)], pa.binary())], ["anchor", "id", "start", "context"])
+                [pa.array(hashes[wanted].view(np.int64)), pa.array(ids[owners]), pa.array(first[wanted] - texts.offsets[rows[wanted]] + twins[owners]),
+                 pa.array(found, pa.binary())], ["anchor", "id", "start", "context"])
 
 
 def equal_strings(data: np.ndarray) -> np.ndarray:
@@ -142,14 +161,15 @@ def _settled(anchors: np.ndarray, ids: np.ndarray, starts: np.ndarray, found: pa
     coded = found.dictionary_encode()
     place = coded.indices.to_numpy()
     first = np.unique(place, return_index=True)[1]
-    sizes = np.diff(np.frombuffer(coded.dictionary.buffers()[1], np.int32, len(first) + 1, 4 * coded.dictionary.offset)).astype(np.int64)
+    sizes = np.diff(np.frombuffer(coded.dictionary.buffers()[1], np.int32, len(first) + 1, 4 * coded.dictionary.offset)).astype(np.int64) + ANCHOR - 1
     # Between least and most lies the smallest document that holds a context's string, for all its strings.
     least, most = ids[first].copy(), ids[first].copy()
     different, counts = np.unique(anchors[first], return_counts=True)
     several = np.flatnonzero(np.isin(anchors[first], different[counts > 1]))
     detail = np.full(len(first), -1)
     if len(several):
-        data = np.frombuffer(b"".join(coded.dictionary.take(pa.array(several)).to_pylist()), np.uint8)
+        whole = (c[1:c[0] + 1] + FILLER + c[c[0] + 1:] for c in coded.dictionary.take(pa.array(several)).to_pylist())
+        data = np.frombuffer(b"".join(whole), np.uint8)
         n_strings = sizes[several] - LENGTH + 1
         begins, at = np.cumsum(sizes[several]) - sizes[several], np.cumsum(n_strings) - n_strings
         strings = np.arange(n_strings.sum()) + np.repeat(begins - at, n_strings)
@@ -196,10 +216,11 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut the spans out of every text."""
+    unpack = zstandard.ZstdDecompressor().decompress
     for batch in batches:
         sizes, removed, counts, kept = [], [], [], []
-        for text, copy, spans in zip(*(batch.column(k) for k in (1, 2, 3)), strict=True):
-            data = (text.as_py() or "").encode()
+        for packed, copy, spans in zip(*(batch.column(k) for k in (1, 2, 3)), strict=True):
+            data = unpack(packed.as_py())
             cuts = [(0, len(data))] if copy.as_py() and len(data) >= LENGTH else sorted((s["begin"], s["end"]) for s in spans.as_py() or [])
             parts, at, n = [], 0, 0
             for begin, end in cuts:
@@ -220,18 +241,22 @@ def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def without_repeats(docs: DataFrame) -> DataFrame:
     """doc_id, n_bytes, n_removed, n_spans and the ``kept`` bytes of every row."""
     small_batches(docs.sparkSession)
-    rows = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), text_key().alias("text_key"), "text")
-    anchors = rows.select("text_key", "text").mapInArrow(_anchors, "anchor bigint, text_key bigint")
+    plain = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), text_key().alias("text_key"), "text")
+    anchors = plain.select("text_key", "text").mapInArrow(_anchors, "anchor bigint, text_key bigint")
     shared = anchors.repartition("anchor").sortWithinPartitions("anchor", "text_key").mapInArrow(_shared, "anchor bigint, text_key bigint")
     per_text = shared.groupBy("text_key").agg(F.collect_set("anchor").alias("shared"))
-    firsts = rows.groupBy("text_key", F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest")).agg(F.min("id").alias("id"))
-    wanted = firsts.join(per_text, "text_key").select("id", "text_key", "shared")
-    around = rows.join(wanted, ["id", "text_key"]).select("id", "text", "shared").mapInArrow(
+    firsts = plain.groupBy("text_key", F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest")).agg(F.min("id").alias("id"))
+    firsts = firsts.select("id", "text_key", (F.row_number().over(Window.partitionBy("id").orderBy("text_key", "digest")) - 1).alias("twin"))
+    rows = plain.mapInArrow(_packed, "id bigint, text_key bigint, packed binary")
+    wanted = firsts.join(per_text, "text_key").select("id", "text_key", "twin", "shared")
+    around = rows.join(wanted, ["id", "text_key"]).select("id", "packed", "shared", "twin").mapInArrow(
         _around, "anchor bigint, id bigint, start bigint, context binary")
     spans = around.repartition("anchor").sortWithinPartitions("anchor", "id").mapInArrow(_repeats, "id bigint, begin bigint, end bigint")
-    by_doc = spans.groupBy("id").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
-    cuts = firsts.join(by_doc, "id", "left").select("id", "text_key", F.lit(False).alias("copy"), "spans")
-    cut = rows.join(cuts, ["id", "text_key"], "left").select("id", "text", F.coalesce("copy", F.lit(True)), "spans").mapInArrow(
+    place = (1 << TWIN_BITS) - 1
+    span = F.struct(F.col("begin").bitwiseAND(place).alias("begin"), F.col("end").bitwiseAND(place).alias("end"))
+    by_doc = spans.groupBy("id", F.shiftright("begin", TWIN_BITS).cast("int").alias("twin")).agg(F.collect_list(span).alias("spans"))
+    cuts = firsts.join(by_doc, ["id", "twin"], "left").select("id", "text_key", F.lit(False).alias("copy"), "spans")
+    cut = rows.join(cuts, ["id", "text_key"], "left").select("id", "packed", F.coalesce("copy", F.lit(True)), "spans").mapInArrow(
         _without, "id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
     return cut.select(F.nullif("id", F.lit(NO_ID)).alias("doc_id"), "n_bytes", "n_removed", "n_spans", "kept")
 

@@ -41,7 +41,7 @@ def test_buckets_hold_equal_strings():
 def test_anchors_with_many_contexts_are_settled_in_parts(monkeypatch):
     rng = random.Random(6)
     middles = [bytes(rng.randrange(97, 123) for _ in range(60)) for _ in range(3)]
-    rows = [(k // 40, k % 40, 1000 * k, bytes([97 + rng.randrange(2)]) * 5 + middles[k // 40][:rng.choice([50, 60])]) for k in range(120)]
+    rows = [(k // 40, k % 40, 1000 * k, bytes([5]) + bytes([97 + rng.randrange(2)]) * 5 + middles[k // 40][:rng.choice([50, 60])]) for k in range(120)]
     batches = [pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows[k:k + 7], strict=True)], ["anchor", "id", "start", "context"]) for k in range(0, 120, 7)]
 
     def spans():
@@ -75,3 +75,10 @@ def test_odd_tables(make_docs, prose):
     n = len(text.encode())
     assert sorted(map(str, found)) == sorted(map(str, [(None, n, 0, 0), (3, n, n, 1), (3, n + 2, n, 1), (4, 0, 0, 0)]))
     assert rb.without_repeats(make_docs([(1, text)]).limit(0)).count() == 0
+
+
+def test_rows_of_one_id_lose_only_what_they_hold(make_docs, prose):
+    passage, other = prose(30, 1), prose(40, 2)
+    found = {r.n_bytes: r for r in rb.without_repeats(make_docs([(1, passage), (5, "a " + passage), (5, other + " and more")])).collect()}
+    assert found[len(passage) + 2].n_removed == len(passage)
+    assert found[len(other) + 9].n_removed == 0 and found[len(other) + 9].kept.decode() == other + " and more"
