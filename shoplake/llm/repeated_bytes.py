@@ -247,7 +247,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     per_text = shared.groupBy("text_key").agg(F.collect_set("anchor").alias("shared"))
     firsts = plain.groupBy("text_key", F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest")).agg(F.min("id").alias("id"))
     firsts = firsts.select("id", "text_key", (F.row_number().over(Window.partitionBy("id").orderBy("text_key", "digest")) - 1).alias("twin"))
-    rows = plain.mapInArrow(_packed, "id bigint, text_key bigint, packed binary")
+    # Without NULLs, both joins below move the texts in the same way, so that Spark does it once for both.
+    rows = plain.mapInArrow(_packed, "id bigint not null, text_key bigint not null, packed binary not null")
     wanted = firsts.join(per_text, "text_key").select("id", "text_key", "twin", "shared")
     around = rows.join(wanted, ["id", "text_key"]).select("id", "packed", "shared", "twin").mapInArrow(
         _around, "anchor bigint, id bigint, start bigint, context binary")
