@@ -26,7 +26,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplake.llm.rows import text_key
@@ -52,23 +52,23 @@ def contexts(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
     none = np.zeros(0, np.int64)
     if n < LENGTH:
         return none, none, none, np.zeros(0, np.uint64)
-    at = np.arange(n - ANCHOR + 1)
-    hashes = texts.span_hashes(texts.hashes(), at, at + ANCHOR)
-    least, width, window = (hashes & ~_PLACES) | (at.astype(np.uint64) & _PLACES), 1, LENGTH - ANCHOR + 1
+    hashes = texts.window_hashes(ANCHOR)
+    least, width, window = (hashes & ~_PLACES) | (np.arange(len(hashes), dtype=np.uint64) & _PLACES), 1, LENGTH - ANCHOR + 1
     while width < window:
         step = min(width, window - width)
         least, width = np.minimum(least[:-step], least[step:]), width + step
-    starts = np.arange(len(least))
-    anchors = starts + (((least & _PLACES) - starts.astype(np.uint64)) & _PLACES).astype(np.int64)
-    rows = texts.row_of(starts)
-    whole = np.flatnonzero(starts + LENGTH <= texts.offsets[rows + 1])
-    if not len(whole):
-        return none, none, none, np.zeros(0, np.uint64)
-    new = np.ones(len(whole), bool)
-    new[1:] = (anchors[whole][1:] != anchors[whole][:-1]) | (rows[whole][1:] != rows[whole][:-1])
-    first = np.flatnonzero(new)
-    places = anchors[whole[first]]
-    return whole[first], whole[np.append(first[1:], len(whole)) - 1], places, hashes[places]
+    # Strings that would run over the end of their text lie between any two texts.
+    ends = texts.offsets[1:]
+    over = np.zeros(n + 1, np.int32)
+    np.add.at(over, np.maximum(ends - LENGTH + 1, texts.offsets[:-1]), 1)
+    np.add.at(over, ends, -1)
+    whole = np.cumsum(over)[:len(least)] == 0
+    places = least & _PLACES
+    new = np.append(True, places[1:] != places[:-1])
+    first = np.flatnonzero(whole & (new | ~np.append(False, whole[:-1])))
+    last = np.flatnonzero(whole & (np.append(new[1:], True) | ~np.append(whole[1:], False)))
+    anchors = first + ((places[first] - first.astype(np.uint64)) & _PLACES).astype(np.int64)
+    return first, last, anchors, hashes[anchors]
 
 
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,10 +97,12 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compress the texts, which are in the last column, for their way through shuffles."""
-    pack = zstandard.ZstdCompressor(level=3, write_content_size=True).compress
+    pack = zstandard.ZstdCompressor(level=1, write_content_size=True).compress
     for batch in batches:
-        texts = pa.array([pack((t.as_py() or "").encode()) for t in batch.column(2)], pa.binary())
-        yield pa.RecordBatch.from_arrays([*batch.columns[:2], texts], ["id", "text_key", "packed"])
+        for texts in passes(batch.column(2)):
+            ends = texts.offsets.tolist()
+            found = pa.array([pack(texts.data[a:b]) for a, b in zip(ends, ends[1:])], pa.binary())
+            yield pa.RecordBatch.from_arrays([*(c.slice(texts.first_row, len(texts)) for c in batch.columns[:2]), found], ["id", "text_key", "packed"])
 
 
 def _unpacked(column: pa.Array) -> pa.Array:
@@ -240,6 +242,10 @@ def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def without_repeats(docs: DataFrame) -> DataFrame:
     """doc_id, n_bytes, n_removed, n_spans and the ``kept`` bytes of every row."""
+    def of_same_row(texts: DataFrame, found: DataFrame) -> Column:
+        # As a range, so that the id takes no part in how rows are dealt out, and lists by text key needn't move again.
+        return (texts.text_key == found.text_key) & texts.id.between(found.id, found.id)
+
     small_batches(docs.sparkSession)
     plain = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), text_key().alias("text_key"), "text")
     anchors = plain.select("text_key", "text").mapInArrow(_anchors, "anchor bigint, text_key bigint")
@@ -247,17 +253,17 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     per_text = shared.groupBy("text_key").agg(F.collect_set("anchor").alias("shared"))
     firsts = plain.groupBy("text_key", F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest")).agg(F.min("id").alias("id"))
     firsts = firsts.select("id", "text_key", (F.row_number().over(Window.partitionBy("id").orderBy("text_key", "digest")) - 1).alias("twin"))
-    # Without NULLs, both joins below move the texts in the same way, so that Spark does it once for both.
+    # Both joins below move the texts by their key alone, and as no column has NULLs, Spark does it once for both.
     rows = plain.mapInArrow(_packed, "id bigint not null, text_key bigint not null, packed binary not null")
     wanted = firsts.join(per_text, "text_key").select("id", "text_key", "twin", "shared")
-    around = rows.join(wanted, ["id", "text_key"]).select("id", "packed", "shared", "twin").mapInArrow(
+    around = rows.join(wanted, of_same_row(rows, wanted)).select(rows.id, "packed", "shared", "twin").mapInArrow(
         _around, "anchor bigint, id bigint, start bigint, context binary")
     spans = around.repartition("anchor").sortWithinPartitions("anchor", "id").mapInArrow(_repeats, "id bigint, begin bigint, end bigint")
     place = (1 << TWIN_BITS) - 1
     span = F.struct(F.col("begin").bitwiseAND(place).alias("begin"), F.col("end").bitwiseAND(place).alias("end"))
     by_doc = spans.groupBy("id", F.shiftright("begin", TWIN_BITS).cast("int").alias("twin")).agg(F.collect_list(span).alias("spans"))
     cuts = firsts.join(by_doc, ["id", "twin"], "left").select("id", "text_key", F.lit(False).alias("copy"), "spans")
-    cut = rows.join(cuts, ["id", "text_key"], "left").select("id", "packed", F.coalesce("copy", F.lit(True)), "spans").mapInArrow(
+    cut = rows.join(cuts, of_same_row(rows, cuts), "left").select(rows.id, "packed", F.coalesce("copy", F.lit(True)), "spans").mapInArrow(
         _without, "id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
     return cut.select(F.nullif("id", F.lit(NO_ID)).alias("doc_id"), "n_bytes", "n_removed", "n_spans", "kept")
 

@@ -72,6 +72,14 @@ class Texts:
         inverse = _power_table(_BASE_INVERSE, len(self.data) + 1)
         return mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
 
+    def window_hashes(self, size: int) -> np.ndarray:
+        """What ``span_hashes`` gives for every span of ``size`` bytes, of which there must be one."""
+        sums = self.hashes()
+        found = sums[size:] - sums[:-size]
+        found *= _power_table(_BASE_INVERSE, len(found))
+        found += np.uint64(size)
+        return mix(found)
+
     def words(self) -> tuple[np.ndarray, np.ndarray]:
         """Start and end of every run of bytes other than space and \\t \\n \\v \\f \\r, in order."""
         inside = ~_SPACE[self.data]
