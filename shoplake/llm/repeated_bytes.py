@@ -44,6 +44,8 @@ TWIN_BITS = 40  # of a start lie below the number that tells rows of one id apar
 
 _PLACE_BITS = np.uint64(26)
 _PLACES = (np.uint64(1) << _PLACE_BITS) - np.uint64(1)
+# Anchors go by 48 bits of their hash: of all that is moved, their names take most, and chance matches are found out later.
+_SHORT = (np.uint64(1) << np.uint64(48)) - np.uint64(1)
 
 
 def contexts(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -68,7 +70,7 @@ def contexts(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
     first = np.flatnonzero(whole & (new | ~np.append(False, whole[:-1])))
     last = np.flatnonzero(whole & (np.append(new[1:], True) | ~np.append(whole[1:], False)))
     anchors = first + ((places[first] - first.astype(np.uint64)) & _PLACES).astype(np.int64)
-    return first, last, anchors, hashes[anchors]
+    return first, last, anchors, hashes[anchors] & _SHORT
 
 
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,7 +99,7 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compress the texts, which are in the last column, for their way through shuffles."""
-    pack = zstandard.ZstdCompressor(level=1, write_content_size=True).compress
+    pack = zstandard.ZstdCompressor(level=3, write_content_size=True).compress
     for batch in batches:
         for texts in passes(batch.column(2)):
             ends = texts.offsets.tolist()
