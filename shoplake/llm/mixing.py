@@ -28,6 +28,7 @@ MOST_TIMES = 3
 BLOCK_WORDS = 1_000_000
 LEAST_BLOCKS = 64  # of each source, so that small sources too are spread over the shards
 SHARD_WORDS = 200_000_000
+TASKS_PER_SHARD = 16  # that sort and write its rows
 SEED = 20
 
 
@@ -103,7 +104,7 @@ def draws(docs: DataFrame) -> DataFrame:
 def mixture(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that the mixture takes, repeated as often as it takes them, with their ``shard``.
 
-    A shard's rows lie together in random order.
+    A shard's rows lie in random order, in TASKS_PER_SHARD parts that are random choices of them.
     """
     drawn = (draws(docs).filter(F.size("shards") > 0).select("doc_id", "text_key", "shards")
              .groupBy("doc_id", "text_key").agg(F.collect_list("shards").alias("of_rows")))
@@ -111,7 +112,8 @@ def mixture(docs: DataFrame) -> DataFrame:
     copy = F.row_number().over(Window.partitionBy("id", "key").orderBy(F.lit(0)))
     taken = rows.join(drawn, rows.id.eqNullSafe(drawn.doc_id) & (rows.key == drawn.text_key)).withColumn("copy", copy)
     each = taken.select("row", "key", F.posexplode(F.get("of_rows", F.col("copy") - 1)).alias("turn", "shard"))
-    return each.repartition("shard").sortWithinPartitions("shard", F.xxhash64("key", "turn", F.lit(SEED))).select("row.*", "shard")
+    part = F.pmod(F.xxhash64("key", "turn", F.lit(SEED + 1)), F.lit(TASKS_PER_SHARD))
+    return each.repartition("shard", part).sortWithinPartitions("shard", F.xxhash64("key", "turn", F.lit(SEED))).select("row.*", "shard")
 
 
 def mixing_query(spark: SparkSession, folder: str) -> DataFrame:
