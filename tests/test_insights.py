@@ -6,7 +6,8 @@ import datetime as dt
 import random
 from collections import defaultdict
 
-from shoplake.plans.insights import article_outcomes, unanswered_questions
+from shoplake import schemas
+from shoplake.plans.insights import article_outcomes, repeat_contacts, unanswered_questions
 from tests.helpers import T0, landed
 
 MISS = "Sorry, I couldn&#39;t find any answer"
@@ -55,3 +56,21 @@ def test_insights_equal_a_plain_count(spark):
     assert got == {q: (n, m, round(m / n, 9), len(c)) for q, (n, m, c) in asked.items() if m} and len(got) == 2
     got = {r.article: (r.n_offers, r.n_chats, r.n_to_operator, r.n_rated, round(r.avg_happiness_rating, 9)) for r in article_outcomes(exports).collect()}
     assert got == {a: (n, c, o, len(r), round(sum(r) / len(r), 9)) for a, (n, c, o, r) in articles.items()} and len(got) == 3
+
+
+def test_repeat_contacts_equal_a_comparison_of_all_rows(spark):
+    rng, rows = random.Random(9), []
+    for _ in range(500):
+        # Made-up addresses; few chats and instants, so that many rows share them.
+        visitor = rng.choice([None, "", " ", " Ann@x.invalid", "ann@x.invalid", "bo@x.invalid", "cy@x.invalid ", *(f"v{k}@x.invalid" for k in range(20))])
+        start = rng.choice([None, *(T0 + dt.timedelta(hours=7 * rng.randrange(12)) for _ in range(9))])
+        rows.append((rng.choice([None, "1", "1", "2", "3"]), start, visitor, rng.choice([None, "bot", "operator"]), rng.randrange(2)))
+    table = spark.createDataFrame([(c, t, *[None] * 4, v, *[None] * 2, by, None, None, bad, 0) for c, t, v, by, bad in rows], schemas.CONVERSATIONS)
+    kept = [(c, t, v.strip(" ").lower(), by, bad) for c, t, v, by, bad in rows if c and t and v and v.strip(" ")]
+    want = defaultdict(lambda: [0, []])
+    for c, t, v, by, bad in kept:
+        later = [u for d, u, w, *_ in kept if w == v and u > t and d != c]
+        want[by, bad][0] += 1
+        want[by, bad][1] += [(min(later) - t).total_seconds() / 86_400] if later else []
+    got = {(r.chat_closed_by, r.contains_unmatched_response): (r.n_chats, r.n_returned, round(r.avg_days_to_return, 9)) for r in repeat_contacts(table).collect()}
+    assert got == {k: (n, len(d), round(sum(d) / len(d), 9)) for k, (n, d) in want.items()}
