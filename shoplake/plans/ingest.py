@@ -15,7 +15,6 @@ import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shoplake import schemas
 from shoplake.plans import chats as C

@@ -16,8 +16,6 @@ JOB_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
-    # Rows for a few folders are written as they come instead of being sorted first.
-    "spark.sql.maxConcurrentOutputFileWriters": "4",
 }
 
 

@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 def _switch(spark: SparkSession, table: str, folder: str, schema: T.StructType) -> None:
     if spark.catalog.tableExists(table):
@@ -54,9 +56,15 @@ def load_readable(spark: SparkSession, df: DataFrame, aside: str, table: str, ro
     """
     folder, n = f"{root.rstrip('/')}/{table}/load-{uuid.uuid4().hex[:12]}", Observation("load")
     bad = F.col(aside).isNotNull()
-    (df.select(*_typed(df, schema), aside, (~bad).alias("readable"))
-     .observe(n, F.count_if(F.col("readable")).alias("good"), F.count_if(~F.col("readable")).alias("bad"))
-     .write.mode("errorifexists").partitionBy("readable").parquet(folder))
+    rows = df.select(*_typed(df, schema), aside, (~bad).alias("readable")).observe(
+        n, F.count_if(F.col("readable")).alias("good"), F.count_if(~F.col("readable")).alias("bad"))
+    # With a writer for each of the two parts, the rows needn't be sorted by part first.
+    before = spark.conf.get(WRITERS)
+    spark.conf.set(WRITERS, "2")
+    try:
+        rows.write.mode("errorifexists").partitionBy("readable").parquet(folder)
+    finally:
+        spark.conf.set(WRITERS, before)
     if not n.get["good"]:
         spark.createDataFrame([], schema).write.parquet(f"{folder}/readable=true")
     _switch(spark, table, f"{folder}/readable=true", schema)
