@@ -7,7 +7,7 @@ deleted again, and a filter that overflows is rebuilt at twice the size from the
 
 The index runs twice.  Beside the scan it folds copies within a task, so that a text landed
 a million times leaves each task once; it holds a bounded number of digests and deletes the
-older ones as it hands them on.  After a shuffle by digest it folds what the tasks found.
+half of them, in bucket order, as it hands them on.  After a shuffle by digest it folds what the tasks found.
 
 Defined results: NULL counts as the empty text; of equal texts the row with the largest
 doc_id stays, and one of them when rows tie on it; a NULL doc_id is smaller than any other;
@@ -27,7 +27,7 @@ from shoplake.sources.tables import read_table
 
 SLOTS = 4
 MAX_KICKS = 200
-LIVE_PER_TASK = 200_000  # digests an index beside the scan holds before it hands the older half on
+LIVE_PER_TASK = 200_000  # digests an index beside the scan holds before it hands half of them on
 DIGESTS_PER_BUCKET = 500_000  # rows of one partition after the shuffle, on average
 
 GROUPS = "digest binary, keep_id bigint, group_size bigint"

@@ -114,7 +114,9 @@ def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def read_captures(spark: SparkSession, folder: str) -> DataFrame:
-    """A nested row per capture of the archives in a folder: uri, request, response, metadata."""
+    """A nested row per capture of the archives in a folder: uri, request, response, metadata.
+
+    Sets the session to Arrow batches of one row, which must still hold when the result is read."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1")  # one archive at a time in a task's memory
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(folder).select("content")
     records = files.mapInArrow(_parsed, RECORDS).withColumn("capture", F.coalesce("concurrent_to", "record_id"))
