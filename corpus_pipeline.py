@@ -3,6 +3,9 @@
 Documents that break the quality rules go; of equal texts and of near duplicates one document
 stays; the rest are mixed to the target weights of their sources, some repeatedly; the mixture is
 encoded.  Every stage but the last returns the columns of ``documents``.
+
+Defined results: a document without text, or with a blank one, has no words and fails the quality rules; of repeated
+rows one stays; an empty table gives an empty result; further columns stay until the last stage.
 """
 
 from __future__ import annotations
