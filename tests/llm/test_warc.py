@@ -42,6 +42,36 @@ def test_any_record_may_be_the_one_that_others_name(spark, tmp_path):
     assert found == {"<r>": ("<q>", "via: x", b"body"), "<alone>": (None, None, b"")}
 
 
+def test_names_over_several_steps_make_one_capture(spark, tmp_path):
+    def record(kind, name, to, block):
+        head = f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: {name}\r\n" + "".join(f"WARC-Concurrent-To: {t}\r\n" for t in to)
+        return (head + f"Content-Length: {len(block)}\r\n\r\n{block}\r\n\r\n").encode()
+
+    http = "HTTP/1.1 200 OK\r\n\r\n"
+    records = [record("request", "<q1>", [], "GET 1"), record("response", "<r1>", ["<q1>"], http + "one"), record("metadata", "<m1>", ["<r1>"], "via: 1"),
+               # One metadata record names both others, which don't name anything.
+               record("metadata", "<m2>", ["<q2>", "<r2>"], "via: 2"), record("response", "<r2>", [], http + "two"), record("request", "<q2>", [], "GET 2"),
+               # Two responses to one request, and a request that was never answered.
+               record("request", "<q3>", [], "GET 3"), record("response", "<r3>", ["<q3>"], http + "a"), record("response", "<r4>", ["<q3>"], http + "b"),
+               record("request", "<q5>", [], "GET 5"), record("metadata", "<m5>", ["<q5>"], "via: 5")]
+    for k, data in enumerate(records):
+        (tmp_path / f"{k}.warc.gz").write_bytes(gzip.compress(data))
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    found = {(r.request.block, r.response.payload and bytes(r.response.payload), r.metadata.block)
+             for r in warc.read_captures(spark, str(tmp_path)).collect()}
+    assert found == {("GET 1", b"one", "via: 1"), ("GET 2", b"two", "via: 2"), ("GET 3", b"a", None), ("GET 3", b"b", None), ("GET 5", None, "via: 5")}
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == before
+
+
+def test_archives_are_bounded_by_bytes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "ARCHIVE_BYTES", 200_000)
+    pages = spark.range(40).selectExpr("id AS capture_id", "'http://a' AS uri", "repeat(cast(id AS string), 20000) AS payload").coalesce(1)
+    warc.write_archives(pages, str(tmp_path / "archives"))
+    sizes = [len(gzip.decompress(f.read_bytes())) for f in (tmp_path / "archives").glob("*.gz")]
+    assert len(sizes) > 4 and max(sizes) < 400_000
+    assert warc.read_captures(spark, str(tmp_path / "archives")).count() == 40
+
+
 def test_no_captures(spark, tmp_path):
     warc.write_archives(spark.createDataFrame([], "capture_id bigint, uri string, payload string"), str(tmp_path / "none"))
     assert warc.read_captures(spark, str(tmp_path / "none")).count() == 0
