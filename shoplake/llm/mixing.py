@@ -5,10 +5,12 @@ source can't fill is shared among the others.  A source's documents are dealt in
 a hash.  The mixture draws whole passes over a source's blocks, and for the last part of its
 target a random choice of blocks, of which one is cut between two documents.
 
-A splitting tree deals the drawn blocks out among the output shards.  At each node the blocks are
-ranked at random and the first half goes to the left.  Drawing without replacement in
-this way, a source's quota on either side follows the multivariate hypergeometric distribution,
-and no block is drawn twice in a pass.  Rows are shuffled within their shard.
+A splitting tree deals the drawn blocks out among the output shards.  It works on quotas alone, the
+number of blocks of each source.  At each node half of all blocks go to the left, and how many of
+these are of which source is a draw from the multivariate hypergeometric distribution, as if the
+blocks themselves had been drawn without replacement.  Each shard then takes its quotas from the
+sources' permuted blocks, one after the other, so that no two shards take the same.  Rows are
+shuffled within their shard.
 
 Everything is a DataFrame expression.  Defined results: a NULL or blank text has no words and is
 never drawn; a NULL source is a source, the last one; of equal rows each is drawn for itself;
@@ -17,6 +19,8 @@ an empty table gives an empty mixture.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +33,7 @@ BLOCK_WORDS = 1_000_000
 LEAST_BLOCKS = 64  # of each source, so that small sources too are spread over the shards
 SHARD_WORDS = 200_000_000
 TASKS_PER_SHARD = 16  # that sort and write its rows
+SPREAD_NODES = 64  # of the splitting tree, from which on its nodes are dealt out to tasks
 SEED = 20
 
 
@@ -53,6 +58,57 @@ def source_targets(sizes: DataFrame) -> DataFrame:
     return limited.select("source", "source_size", F.least(most, F.coalesce(shared * F.col("weight"), most)).alias("target"))
 
 
+def hypergeometric(total: Column, own: Column, slots: Column, *name: Column) -> Column:
+    """How many of ``own`` marked items are among ``slots`` items drawn from ``total`` without replacement.
+
+    Goes once through all possible counts and keeps each with its share of the probability so far;
+    the chances come from a hash of ``name`` and the count.
+    """
+    least = F.greatest(F.lit(0).cast("bigint"), slots - (total - own))
+
+    def step(state: Column, k: Column) -> Column:
+        weight, before = state["weight"], state["sum"]
+        together = F.greatest(weight, before) + F.log1p(F.exp(-F.abs(weight - before)))
+        chance = (F.pmod(F.xxhash64(F.lit(SEED), *name, k), F.lit(1 << 52)) + 0.5) / float(1 << 52)
+        # From the probability of k to that of k + 1; there is no further one where a factor is 0.
+        up = F.log(F.greatest((own - k).cast("double") * (slots - k), F.lit(1.0)))
+        down = F.log((k + 1).cast("double") * (total - own - slots + k + 1))
+        return F.struct((weight + up - down).alias("weight"), together.alias("sum"),
+                        F.when(chance < F.exp(weight - together), k).otherwise(state["count"]).alias("count"))
+
+    start = F.struct(F.lit(0.0).alias("weight"), F.lit(-1e300).alias("sum"), least.alias("count"))
+    return F.aggregate(F.sequence(least, F.least(own, slots)), start, step)["count"]
+
+
+def _halved(nodes: DataFrame, level: int) -> DataFrame:
+    """Both children of each node (shard, quotas) of the splitting tree."""
+    total = F.aggregate("quotas", F.lit(0).cast("bigint"), lambda n, s: n + s["quota"])
+
+    def draw(state: Column, s: Column) -> Column:
+        left = hypergeometric(state["total"], s["quota"], state["slots"], F.lit(level), F.col("shard"), s["source"])
+        return F.transform(F.array(left), lambda x: F.struct(
+            (state["total"] - s["quota"]).alias("total"), (state["slots"] - x).alias("slots"), F.concat(state["left"], F.array(x)).alias("left")))[0]
+
+    def side(of: Callable[[Column, Column], Column]) -> Column:
+        return F.zip_with("quotas", "left", lambda s, x: F.struct(s["source"].alias("source"), of(s["quota"], x).alias("quota")))
+
+    start = F.struct(total.alias("total"), F.floor(total / 2).alias("slots"), F.array().cast("array<bigint>").alias("left"))
+    children = F.array(F.struct((2 * F.col("shard")).alias("shard"), side(lambda quota, x: x).alias("quotas")),
+                       F.struct((2 * F.col("shard") + 1).alias("shard"), side(lambda quota, x: quota - x).alias("quotas")))
+    return nodes.withColumn("left", F.aggregate("quotas", start, draw)["left"]).select(F.explode(children).alias("node")).select("node.*")
+
+
+def shard_quotas(quotas: DataFrame, shards: int) -> DataFrame:
+    """(shard, source, quota) for (source, quota): blocks of each source for every shard, a power of two of them."""
+    all_sources = F.array_sort(F.collect_list(F.struct("source", F.col("quota").cast("bigint").alias("quota"))))
+    nodes, level = quotas.agg(all_sources.alias("quotas")).select(F.lit(0).alias("shard"), "quotas"), 1
+    while level < shards:
+        nodes, level = _halved(nodes, level), 2 * level
+        if level == SPREAD_NODES:
+            nodes = nodes.repartition(SPREAD_NODES, "shard")
+    return nodes.select("shard", F.inline("quotas"))
+
+
 def drawn_blocks(blocks: DataFrame, shards: int) -> DataFrame:
     """(source, block, room, whole, shards) for blocks of (source, block, words, source_size, target).
 
@@ -66,16 +122,13 @@ def drawn_blocks(blocks: DataFrame, shards: int) -> DataFrame:
             .withColumn("room", F.col("rest") - (F.sum("words").over(at_random) - F.col("words"))))
     times = F.col("whole") + F.when(F.col("room") > 0, 1).otherwise(0)
     passes = F.array(*map(F.lit, range(1, MOST_TIMES + 1)))
-    rows = rows.withColumn("turn", F.explode(F.filter(passes, lambda k: k <= times)))
-    rows = rows.withColumn("shard", F.lit(0))
-    level = shards
-    while level > 1:
-        node = Window.partitionBy("shard")
-        order = node.orderBy(F.xxhash64(F.lit(SEED + level), "source", "block", "turn"), "source", "block", "turn")
-        right = 2 * F.row_number().over(order) > F.count("*").over(node)
-        rows = rows.withColumn("shard", 2 * F.col("shard") + right.cast("int"))
-        level //= 2
-    return rows.groupBy("source", "block").agg(
+    permuted = by_source.orderBy(F.xxhash64(F.lit(SEED + 1), "block", "turn"), "block", "turn")
+    rows = rows.withColumn("turn", F.explode(F.filter(passes, lambda k: k <= times))).withColumn("place", F.row_number().over(permuted).cast("bigint"))
+    quotas = shard_quotas(rows.groupBy("source").agg(F.count("*").alias("quota")), shards).filter("quota > 0")
+    upto = F.sum("quota").over(by_source.orderBy("shard"))
+    places = quotas.withColumn("upto", upto).select(F.col("source").alias("of"), "shard", F.explode(F.sequence(F.col("upto") - F.col("quota") + 1, "upto")).alias("at"))
+    taken = rows.join(places, F.col("source").eqNullSafe(F.col("of")) & (F.col("place") == F.col("at")))
+    return taken.groupBy("source", "block").agg(
         F.max("room").alias("room"), F.max("whole").alias("whole"),
         F.transform(F.array_sort(F.collect_list(F.struct("turn", "shard"))), lambda x: x["shard"]).alias("shards"))
 

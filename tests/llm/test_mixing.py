@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from shoplake.llm import mixing
 
@@ -81,3 +82,27 @@ def test_shards_share_the_drawn_blocks_evenly(spark):
     per_shard = Counter(shard for r in rows for shard in r.shards)
     assert len(per_shard) == 8 and max(per_shard.values()) - min(per_shard.values()) <= 1
     assert {len(r.shards) - r.whole for r in rows} <= {0, 1}
+
+
+def test_quotas_are_hypergeometric(spark):
+    cases = [(20, 7, 10), (9, 9, 4), (30, 3, 29), (12, 0, 5), (5000, 2500, 2500)]
+    rows = spark.createDataFrame(cases, "total bigint, own bigint, slots bigint").withColumn("id", F.explode(F.sequence(F.lit(1), F.lit(2000))))
+    drawn = rows.withColumn("x", mixing.hypergeometric(*map(F.col, ("total", "own", "slots", "id"))))
+    found = {tuple(r)[:3]: r for r in drawn.groupBy("total", "own", "slots").agg(F.avg("x").alias("mean"), F.var_pop("x").alias("var"), F.min("x"), F.max("x")).collect()}
+    for total, own, slots in cases:
+        _, _, _, mean, var, least, most = found[total, own, slots]
+        share = own / total
+        want = slots * share * (1 - share) * (total - slots) / (total - 1)
+        assert max(0, slots - total + own) <= least and most <= min(own, slots)
+        assert abs(mean - slots * share) <= 5 * (want / 2000) ** 0.5 and abs(var - want) <= 0.2 * want
+
+
+def test_shards_split_every_quota_exactly(spark):
+    quotas = {"a": 700, None: 33, "b": 1, "c": 0, "d": 290}
+    rows = mixing.shard_quotas(spark.createDataFrame(list(quotas.items()), "source string, quota int"), 128).collect()
+    per_source, per_shard = Counter(), Counter()
+    for r in rows:
+        assert r.quota >= 0
+        per_source[r.source] += r.quota
+        per_shard[r.shard] += r.quota
+    assert dict(per_source) == quotas and set(per_shard) == set(range(128)) and set(per_shard.values()) == {8}
