@@ -20,18 +20,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoplake.llm.textarrays import Texts, mix, passes, small_batches
+from shoplake.llm.textarrays import Texts, mix, passes, prefix_sums, run_hashes, small_batches
 from shoplake.sources.tables import read_table
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50  # of words in repeated windows of WINDOW_WORDS words
 WINDOW_WORDS = 3
 # Long repeats: substrings of at least LONG_WORDS words.  A text fails when they cover more than
-# MAX_COVERED of its words, or when one of them has more than MAX_LONGEST words and more than half of
-# that share, as a passage that stands twice covers twice its length.
+# MAX_COVERED of its words, or when one of them has more than LONGEST_ALLOWED words and more than
+# MAX_LONGEST of the text's.  A passage that stands twice covers twice its length, so that the second
+# limit only acts by itself below half of the first.
 LONG_WORDS = 8
 MAX_COVERED = 0.35
-MAX_LONGEST = 200
+LONGEST_ALLOWED = 200
+MAX_LONGEST = 0.1
 
 _SYMBOL = np.zeros(256, bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
@@ -64,7 +66,7 @@ def longest_repeats(words: np.ndarray, rows: np.ndarray) -> np.ndarray:
 
     places = np.arange(n)
     rank[order] = group(keys[order], places)
-    levels, step = [rank.copy()], 1
+    step = 1
     while True:
         ranks = rank[order]
         tied = np.zeros(n, bool)
@@ -81,16 +83,15 @@ def longest_repeats(words: np.ndarray, rows: np.ndarray) -> np.ndarray:
         by = np.argsort(keys)
         order[at] = suffixes[by]
         rank[suffixes[by]] = group(keys[by], at)
-        levels.append(rank.copy())
         step *= 2
-    a, b = order[:-1].copy(), order[1:].copy()
-    shared = np.zeros(n - 1, np.int64)
-    for level in range(len(levels) - 1, -1, -1):
-        ranks = levels[level]
-        inside = (a < n) & (b < n)
-        equal = inside & (ranks[np.minimum(a, n)] == ranks[np.minimum(b, n)])
-        move = equal.astype(np.int64) << level
-        a, b, shared = a + move, b + move, shared + move
+    # Neighbours differ within ``step`` words.  Halving it finds how many they share.
+    a, b = order[:-1], order[1:]
+    most = np.where(rows[a] == rows[b], np.minimum(text_end[a] - a, text_end[b] - b), 0)
+    shared, sums = np.zeros(n - 1, np.int64), prefix_sums(words)
+    while step := step // 2:
+        at = np.flatnonzero(shared + step <= most)
+        from_a, from_b = a[at] + shared[at], b[at] + shared[at]
+        shared[at[run_hashes(sums, from_a, step) == run_hashes(sums, from_b, step)]] += step
     repeats = np.zeros(n, np.int64)
     repeats[order[:-1]] = shared
     repeats[order[1:]] = np.maximum(repeats[order[1:]], shared)
@@ -156,7 +157,7 @@ def base_failed() -> Column:
 
 def too_repetitive() -> Column:
     """Long repeats cover too much of the text, or one of them is too long."""
-    return (F.col("covered_words") > MAX_COVERED * F.col("n_words")) | (F.col("longest_repeat") > F.greatest(F.lit(MAX_LONGEST), MAX_COVERED / 2 * F.col("n_words")))
+    return (F.col("covered_words") > MAX_COVERED * F.col("n_words")) | (F.col("longest_repeat") > F.greatest(F.lit(LONGEST_ALLOWED), MAX_LONGEST * F.col("n_words")))
 
 
 def repetition_measures(docs: DataFrame, carried: list[str], text: str = "text") -> DataFrame:

@@ -46,6 +46,18 @@ def _power_table(base: int, n: int) -> np.ndarray:
     return table[:n]
 
 
+def prefix_sums(values: np.ndarray) -> np.ndarray:
+    """Sums over 64-bit values from which ``run_hashes`` takes the hash of any run of them."""
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * _power_table(_BASE, len(values)), out=sums[1:])
+    return sums
+
+
+def run_hashes(sums: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the run of ``length`` values from each start; equal runs have equal hashes."""
+    return (sums[starts + length] - sums[starts]) * _power_table(_BASE_INVERSE, len(sums))[starts]
+
+
 @dataclass
 class Texts:
     """Some rows' texts: UTF-8 bytes end to end, with the offset at which each row begins (and the end)."""

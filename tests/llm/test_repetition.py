@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import random
 import re
 
+import numpy as np
+
 from shoplake.llm import repetition
+from shoplake.llm.textarrays import mix
 
 
 def counted(text: str | None) -> dict[str, int]:
@@ -34,6 +38,25 @@ def test_measures_match_a_plain_count(make_docs, odd_texts):
     assert found[8]["longest_repeat"] == 299
 
 
+def test_longest_repeat_matches_a_plain_search():
+    rng = random.Random(8)
+    for _ in range(60):
+        texts = [[rng.randrange(rng.choice([1, 2, 5])) for _ in range(rng.randrange(25))] for _ in range(4)]
+        words = np.array([w for t in texts for w in t], np.uint64)
+        found = repetition.longest_repeats(mix(words + np.uint64(1)), np.repeat(np.arange(4), [len(t) for t in texts]))
+        want = [max((k for k in range(1, len(t) - i + 1) if any(t[j:j + k] == t[i:i + k] for j in range(len(t) - k + 1) if j != i)), default=0)
+                for t in texts for i in range(len(t))]
+        assert found.tolist() == want
+
+
+def test_one_long_repeat_is_enough(make_docs, prose):
+    passage = prose(260, 5)
+    docs = make_docs([(1, " ".join([prose(900, 6), passage, prose(900, 7), passage])), (2, " ".join([prose(900, 6), prose(260, 8), prose(900, 7), passage]))])
+    measured = {r.doc_id: r for r in repetition.repetition_measures(docs, ["doc_id"]).collect()}
+    assert measured[1].longest_repeat >= 260 and measured[1].covered_words < repetition.MAX_COVERED * measured[1].n_words
+    assert [r.doc_id for r in repetition.keep_unrepetitive(docs).collect()] == [2]
+
+
 def test_kept_rows_keep_their_columns(make_docs, prose):
     passage = prose(300, 5)
     rows = [(1, prose(100, 4), "en", "s", 1, 7), (2, passage + " " + passage, "en", "s", 1, 8), (3, None, "en", None, None, None)]
