@@ -6,7 +6,7 @@ strings have equal anchors, so that three steps suffice:
 
 1. Anchors that stand in two different texts are found by a shuffle of their hashes.
 2. Around each of those, the bytes of all strings that have this anchor (a context) go to the
-   task of the anchor, without the anchor itself, which is the same in all.  Equal contexts are one;
+   task of the anchor, without the anchor itself, which is the same in all.  Equal contexts of an anchor are one;
    only where an anchor has different ones are their suffixes sorted.
 3. Bucket-pointer refinement sorts them: suffixes are put into buckets by their first STEP bytes,
    and buckets are refined by the buckets of the suffixes that start where the sorted part ends; each
@@ -25,6 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -39,7 +40,7 @@ STEP = 8
 SORTED_BYTES = 8 << 20  # contexts that are settled together
 SETTLED = -(1 << 62)
 NO_ID = -(1 << 63)  # stands for NULL
-FILLER = b"\xff" * ANCHOR  # stands for an anchor; no text has such bytes
+FILLER = b"\xff" * (ANCHOR - 8)  # with the anchor's name, stands for an anchor; no text has such bytes
 TWIN_BITS = 40  # of a start lie below the number that tells rows of one id apart
 
 _PLACE_BITS = np.uint64(26)
@@ -163,16 +164,19 @@ def _settled(anchors: np.ndarray, ids: np.ndarray, starts: np.ndarray, found: pa
     The rows are sorted by anchor and document, and hold all of their anchors' contexts.
     """
     coded = found.dictionary_encode()
-    place = coded.indices.to_numpy()
-    first = np.unique(place, return_index=True)[1]
-    sizes = np.diff(np.frombuffer(coded.dictionary.buffers()[1], np.int32, len(first) + 1, 4 * coded.dictionary.offset)).astype(np.int64) + ANCHOR - 1
+    # Different anchors may stand in equal surroundings, such as numbers in a form letter; these are different contexts.
+    group = np.cumsum(np.append(False, anchors[1:] != anchors[:-1]))
+    _, first, place = np.unique(group * len(coded.dictionary) + coded.indices.to_numpy(), return_index=True, return_inverse=True)
+    surroundings = coded.indices.to_numpy()[first]
+    sizes = pc.binary_length(coded.dictionary).to_numpy().astype(np.int64)[surroundings] + ANCHOR - 1
     # Between least and most lies the smallest document that holds a context's string, for all its strings.
     least, most = ids[first].copy(), ids[first].copy()
     different, counts = np.unique(anchors[first], return_counts=True)
     several = np.flatnonzero(np.isin(anchors[first], different[counts > 1]))
     detail = np.full(len(first), -1)
     if len(several):
-        whole = (c[1:c[0] + 1] + FILLER + c[c[0] + 1:] for c in coded.dictionary.take(pa.array(several)).to_pylist())
+        around, names = coded.dictionary.take(pa.array(surroundings[several])).to_pylist(), anchors[first][several].tolist()
+        whole = (c[1:c[0] + 1] + FILLER + name.to_bytes(8, signed=True) + c[c[0] + 1:] for c, name in zip(around, names, strict=True))
         data = np.frombuffer(b"".join(whole), np.uint8)
         n_strings = sizes[several] - LENGTH + 1
         begins, at = np.cumsum(sizes[several]) - sizes[several], np.cumsum(n_strings) - n_strings

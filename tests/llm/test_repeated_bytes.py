@@ -82,3 +82,11 @@ def test_rows_of_one_id_lose_only_what_they_hold(make_docs, prose):
     found = {r.n_bytes: r for r in rb.without_repeats(make_docs([(1, passage), (5, "a " + passage), (5, other + " and more")])).collect()}
     assert found[len(passage) + 2].n_removed == len(passage)
     assert found[len(other) + 9].n_removed == 0 and found[len(other) + 9].kept.decode() == other + " and more"
+
+
+def test_strings_that_differ_only_in_their_anchor_are_different(make_docs):
+    form = "the report with the number {} was closed by the desk on the same day as it was opened, thanks."
+    numbers = random.Random(1)
+    rows = [(k, form.format(numbers.randrange(1000))) for k in range(3000)]
+    found = {r.doc_id: tuple(r)[1:4] + (bytes(r.kept),) for r in rb.without_repeats(make_docs(rows)).collect()}
+    assert found == plain(rows)
