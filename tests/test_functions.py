@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from shoplake.functions.text import clean_html, url_chat_id
+from shoplake.functions.text import asked_to_speak_with_agent, clean_html, contains_in_order, contains_unmatched_response, url_chat_id
 from shoplake.plans import chats
 from tests.helpers import landed
 
@@ -121,6 +121,18 @@ def test_phrase_flags_on_cleaned_text(spark):
     assert [(r.contains_unmatched_response, r.asked_to_speak_with_agent) for r in got] == [(1, 0), (0, 1), (0, 0)]
 
 
+def test_phrase_pieces_are_found_in_order_and_in_one_pass(spark):
+    # Made-up texts; with the long ones a search that tries every place of every piece would not end.
+    pieces = ("sorry", "i", "couldn", "t", "find", "any")
+    cases = [("sorry, i couldn't find any", True), ("any find t couldn i sorry", False), ("sorry\ni\ncouldn\nt\nfind\nany", True),
+             ("find any sorry i couldn't find it, nor any", True), ("sorrycouldnifindtany", False), ("", False), (None, None),
+             ("sorry i couldn't find one. " * 3000, False), ("sorry i couldn't find one. " * 3000 + "any", True)]
+    df = spark.createDataFrame([(c,) for c, _ in cases], "s string")
+    assert [r[0] for r in df.select(contains_in_order(F.col("s"), pieces)).collect()] == [e for _, e in cases]
+    long = df.filter("length(s) > 1000").select(contains_unmatched_response(F.col("s")), asked_to_speak_with_agent(F.repeat(F.lit("transfer "), 100_000)))
+    assert [tuple(r) for r in long.collect()] == [(0, 0), (1, 0)]
+
+
 def test_chat_json_text_escapes(spark):
     msgs = [_text("1", 'a\rb\u0001c\td\ne"f\\gé\u001f')]
     got = chats.chat_json(landed(spark, [_export(msgs), _export([])])).orderBy("chat_id").collect()
