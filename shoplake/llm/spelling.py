@@ -88,10 +88,14 @@ def signatures(word: Column) -> Column:
 
 
 def near_words(words: DataFrame) -> DataFrame:
-    """(a, b), a < b, for all words that differ by one inserted, deleted or replaced letter."""
+    """(a, b), a < b, for all words that differ by one inserted, deleted or replaced letter.
+
+    The join is a merge join by hint: Spark estimates the signatures by the size of the words' files, which is
+    many times too small, and would send them all through the driver to broadcast them.
+    """
     signed = words.select("word", F.explode(signatures(F.col("word"))).alias("signature"))
     a, b = signed.withColumnRenamed("word", "a"), signed.withColumnRenamed("word", "b")
-    return a.join(b, "signature").filter("a < b AND levenshtein(a, b, 1) = 1").select("a", "b").distinct()
+    return a.join(b.hint("merge"), "signature").filter("a < b AND levenshtein(a, b, 1) = 1").select("a", "b").distinct()
 
 
 def spelling_groups(counts: DataFrame, least_count: int = LEAST_COUNT, least_ratio: int = LEAST_RATIO) -> DataFrame:
@@ -100,7 +104,8 @@ def spelling_groups(counts: DataFrame, least_count: int = LEAST_COUNT, least_rat
     Words need LEAST_LETTERS letters or more, ``least_ratio`` must be at least 2."""
     words = stored(counts.filter(F.col("n") >= least_count), "words")
     pairs = stored(near_words(words), "near-words")
-    both = pairs.union(pairs.select("b", "a")).toDF("word", "near").join(words.toDF("near", "near_n"), "near")
+    # Words in files are small enough for a broadcast long after they are too many for the driver, hence the hints.
+    both = pairs.union(pairs.select("b", "a")).toDF("word", "near").join(words.toDF("near", "near_n").hint("merge"), "near")
     best = both.groupBy("word").agg(F.count("*").alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("less"), "near")).alias("best"))
     common = -F.col("best.less") >= F.col("n") * least_ratio
     found = words.join(best, "word", "left").select(
@@ -113,8 +118,8 @@ def spelling_groups(counts: DataFrame, least_count: int = LEAST_COUNT, least_rat
     while (state := roots.agg(F.bit_xor(F.xxhash64("word", "root"))).first()) != before:
         before = state
         onward = roots.toDF("root", "next")
-        roots = stored(roots.join(onward, "root", "left").select("word", F.coalesce("next", "root").alias("root")), "roots")
-    return found.join(roots, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
+        roots = stored(roots.join(onward.hint("merge"), "root", "left").select("word", F.coalesce("next", "root").alias("root")), "roots")
+    return found.join(roots.hint("merge"), "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
 
 
 def spelling_variants_query(spark: SparkSession, folder: str) -> DataFrame:

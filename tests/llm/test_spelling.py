@@ -44,6 +44,12 @@ def test_groups_equal_a_comparison_of_all_words(spark):
     assert any(v[0] and v[0] != v[1] for v in expected.values())  # forms that have forms
 
 
+def test_signatures_are_not_broadcast(spark, capsys):
+    few = spark.range(1000).selectExpr("concat('spelling', id) AS word")  # as small to Spark as a stored table of words
+    near_words(few).explain()
+    assert "SortMergeJoin" in (plan := capsys.readouterr().out) and "Broadcast" not in plan
+
+
 def test_long_words_and_empty_tables(spark):
     long = "ab" * 20_000
     table = spark.createDataFrame([(long,), (long[:-1],), (long + "c",)], "word string")
