@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplake.operators.spread import spread_rows
 from shoplake.plans.incremental import listing_items
 from shoplake.plans.ingest import STATUS
 from shoplake.plans.merges import ChatStores, merge_conversations, merge_tags, new_stores
@@ -34,8 +35,8 @@ def ingest_pulls(spark: SparkSession, responses: DataFrame, stores: ChatStores)
     """Land all pulls, merge them into both stores, and report per pull what broke and what arrived."""
     started, run_id = dt.datetime.now(dt.timezone.utc), f"pulls-{uuid.uuid4().hex[:12]}"
     landing = write_landing(spark, land_answers(responses), f"{stores.landing}/{run_id}")
-    merge_tags(spark, landing.details.drop("pull_id"), stores, run_id)
-    merge_conversations(spark, landing.exports.drop("pull_id"), stores, run_id)
+    merge_tags(spark, spread_rows(landing.details.drop("pull_id")), stores, run_id)
+    merge_conversations(spark, spread_rows(landing.exports.drop("pull_id")), stores, run_id)
 
     page_pull = landing.listing_pages.select("page_id", "pull_id")
     listed = listing_items(landing.listing_pages).join(page_pull, "page_id").filter("chat_id IS NOT NULL").select("pull_id", "chat_id").distinct()
