@@ -119,7 +119,7 @@ def merge_tags(spark: SparkSession, details: DataFrame, stores: ChatStores, run_
     """Flatten details, quarantine the unreadable, stage, keep the latest per chat, upsert into tags."""
     load = _staged(spark, details, "chat_details", stores, run_id)
     order = [F.col("end_time"), F.col("start_time"), F.col("fetched_at"), F.col("body")]
-    kept = keep_latest(load.rows, "chat_id", order).select(*schemas.TAG_COLUMNS)
+    kept = keep_latest(load.rows, "chat_id", order, schemas.TAG_COLUMNS)
     stores.tags.merge(spark, kept, stores.scratch("tags-merge"))
     return MergeReport("chat_details", load.n_set_aside, load.n_rows, *[load.rows.select("chat_id").distinct()] * 2)
 
@@ -127,8 +127,8 @@ def merge_tags(spark: SparkSession, details: DataFrame, stores: ChatStores, run_
 def merge_conversations(spark: SparkSession, exports: DataFrame, stores: ChatStores, run_id: str) -> MergeReport:
     """Flatten exports, quarantine the unreadable, stage, keep the latest per chat, clean, flag, upsert."""
     load = _staged(spark, exports, "chat_exports", stores, run_id)
-    kept = keep_latest(load.rows, "chat_id", [F.col("run_timestamp"), F.col("body")])
-    final = C.finalise_conversations(kept.select(*schemas.STAGED_COLUMNS))
+    kept = keep_latest(load.rows, "chat_id", [F.col("run_timestamp"), F.col("body")], schemas.STAGED_COLUMNS)
+    final = C.finalise_conversations(kept)
     stores.conversations.merge(spark, final, stores.scratch("conversations-merge"))
     return MergeReport("chat_exports", load.n_set_aside, load.n_rows, load.rows.select("chat_id").distinct(),
                        load.rows.select(F.col("landed_chat_id").alias("chat_id")).distinct())

@@ -26,6 +26,13 @@ def test_keep_latest_nulls_last_then_later_start(spark):
     assert got == {"a": "y", "b": "q", "c": "n"}
 
 
+def test_keep_latest_returns_only_the_named_columns(spark):
+    df = spark.createDataFrame([("a", 1, "x"), ("a", 2, "y"), ("b", 1, "z")], "k string, at int, body string")
+    latest = keep_latest(df, "k", [F.col("at"), F.col("body")], ["k", "at"])
+    assert latest.columns == ["k", "at"]
+    assert sorted(map(tuple, latest.collect())) == [("a", 2), ("b", 1)]
+
+
 def test_upsert_replaces_keeps_inserts(spark):
     target = spark.createDataFrame([("1", "old"), ("2", "keep"), (None, "nullkey")], "k string, v string")
     delta = spark.createDataFrame([("1", "new"), ("3", "ins"), (None, "nulldelta")], "k string, v string")
