@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
-from shoplake.functions.text import asked_to_speak_with_agent, clean_html, contains_in_order, contains_unmatched_response, url_chat_id
+from shoplake.functions.text import WHITESPACE_RUN, asked_to_speak_with_agent, clean_html, contains_in_order, contains_unmatched_response, url_chat_id
 from shoplake.plans import chats
 from tests.helpers import landed
 
@@ -42,6 +43,11 @@ def test_clean_html_replacements_run_once(spark):
     assert got == [e for _, e in cases]
 
 
+def test_cleaning_leaves_single_spaces_alone():
+    """Replacing every space of a long chat by itself takes longer than all else in the cleaning."""
+    assert re.sub(WHITESPACE_RUN, "_", " a b  c\td \u00a0e\u00a0f\n ") == " a b_c_d_e_f_"
+
+
 def test_url_chat_id(spark):
     df = spark.createDataFrame(
         [("h/conversations/77/export?x", "9"), ("h/other", "9"), (None, "9"), ("", "9"),
