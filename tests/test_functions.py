@@ -90,6 +90,12 @@ def test_messages_sorted_by_sequence_number_with_stable_ties(spark):
     assert [m.id for m in got] == ["zz", None, "1", "2", "10"]
 
 
+def test_messages_are_read_in_one_look_up(spark):
+    """A look-up by path for each field of each message walks and copies the payload over and over."""
+    plan = chats.flattened_exports(landed(spark, [_export([_text("1", "a")])]))._jdf.queryExecution().optimizedPlan().toString()
+    assert not re.search(r"\$\.(messages|sequence_id|sender|message|meta)\b", plan)
+
+
 def test_flow_rating_only_for_happiness_cards(spark):
     msgs = [_text("1", "a", meta={"card_data": {"type": "happiness-rating", "value": 4}}),
             _text("2", "b", meta={"card_data": {"type": "other", "value": 4}}),
