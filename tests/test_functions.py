@@ -61,6 +61,7 @@ def test_tag_names_keep_order_and_repeats(spark):
               {"data": {"tags": None}}, {"data": {"tags": "x"}}, {"data": {}}]
     got = [r.tags for r in chats.tag_name_lists(landed(spark, bodies)).orderBy("chat_id").collect()]
     assert got == [["a", "b", "a"], [], [], []]
+    assert [r.tags for r in chats.flattened_details(landed(spark, bodies)).orderBy("chat_id").collect()] == got
 
 
 def test_flatten_details_without_data_still_gives_a_row(spark):
@@ -96,6 +97,17 @@ def test_messages_are_read_in_one_look_up(spark):
     assert not re.search(r"\$\.(messages|sequence_id|sender|message|meta)\b", plan)
 
 
+def _plan(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_payloads_are_not_copied_whole(spark):
+    """Taking a parsed payload out of anything builds it anew, which costs about as much as parsing it."""
+    payloads = landed(spark, [{"data": {"id": 1}}])
+    for flat in (chats.flattened_exports(payloads), chats.flattened_details(payloads)):
+        assert "$[0].data" in _plan(flat) and not re.search(r"\$\[0\], VariantType", _plan(flat))
+
+
 def test_flow_rating_only_for_happiness_cards(spark):
     msgs = [_text("1", "a", meta={"card_data": {"type": "happiness-rating", "value": 4}}),
             _text("2", "b", meta={"card_data": {"type": "other", "value": 4}}),
