@@ -108,6 +108,12 @@ def test_payloads_are_not_copied_whole(spark):
         assert "$[0].data" in _plan(flat) and not re.search(r"\$\[0\], VariantType", _plan(flat))
 
 
+def test_times_are_read_once(spark):
+    """Nothing that is used twice inside a lambda is kept, so that each use would read the value again."""
+    times = chats.epoch_coerce(landed(spark, [{"data": {"start_time": 1, "end_time": 2}}]))
+    assert _plan(times.select("start_time")).count("data.start_time") == 1
+
+
 def test_flow_rating_only_for_happiness_cards(spark):
     msgs = [_text("1", "a", meta={"card_data": {"type": "happiness-rating", "value": 4}}),
             _text("2", "b", meta={"card_data": {"type": "other", "value": 4}}),
