@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import re
 
 from pyspark.sql import functions as F
 
-from shoplake.functions.text import WHITESPACE_RUN, asked_to_speak_with_agent, clean_html, contains_in_order, contains_unmatched_response, url_chat_id
+from shoplake.functions.text import RUN_SIGNS, WHITESPACE_RUN, asked_to_speak_with_agent, clean_html, contains_in_order, contains_unmatched_response, url_chat_id
 from shoplake.plans import chats
 from tests.helpers import landed
 
@@ -48,6 +49,12 @@ def test_cleaning_leaves_single_spaces_alone():
     assert re.sub(WHITESPACE_RUN, "_", " a b  c\td \u00a0e\u00a0f\n ") == " a b_c_d_e_f_"
 
 
+def test_every_run_of_white_space_has_a_sign():
+    """Only texts with a sign are searched for runs."""
+    texts = ["".join(t) for n in range(4) for t in itertools.product("a \t\n\r\f\u00a0\u000b", repeat=n)]
+    assert all(bool(re.search(WHITESPACE_RUN, t)) == any(sign in t for sign in RUN_SIGNS) for t in texts)
+
+
 def test_url_chat_id(spark):
     df = spark.createDataFrame(
         [("h/conversations/77/export?x", "9"), ("h/other", "9"), (None, "9"), ("", "9"),
