@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shoplake.functions import json as J
 from shoplake.functions.timefmt import LOCAL_TZ, local_date
-from shoplake.sources.landed import PAYLOAD
+from shoplake.sources.landed import PAYLOAD, read_landed
 from shoplake.sources.tables import read_table
 
 
@@ -100,20 +100,24 @@ def _from_micros(n: int) -> dt.datetime:
 
 # ------------------------------------------------------------------ listings
 
+# What is read of a listing page's items.
+LISTING_ITEMS = "array<struct<id: string, status: string, start_time: variant>>"
+
+
 def listing_items(pages: DataFrame) -> DataFrame:
     """One row per listing item: page_id, department_id, id (text), status, start_time (epoch ms)."""
-    parsed = pages.withColumn(PAYLOAD, J.only_value(J.parse_enclosed(F.col("body"))))
-    items = F.coalesce(F.try_variant_get(F.col(PAYLOAD), "$.data", "array<variant>"),
-                       F.array().cast("array<variant>"))
+    parsed, payload = pages.withColumn(PAYLOAD, J.parse_enclosed(F.col("body"))), F.col(PAYLOAD)
+    items = F.when(J.is_alone(payload), F.try_variant_get(payload, f"{J.ENCLOSED}.data", LISTING_ITEMS))
     exploded = parsed.select("page_id", "department_id", F.explode(items).alias("_item"))
-    item = F.col("_item")
-    start_ms = J.coerce_integer(J.get(item, "$.start_time"))
+
+    def to_timestamp(ms: Column) -> Column:
+        return F.when(ms.between(-62_135_596_800_000, 253_402_300_799_999), F.timestamp_millis(ms))
+
     return exploded.select(
         "page_id", "department_id",
-        J.text(item, "$.id").alias("chat_id"),
-        J.text(item, "$.status").alias("status"),
-        F.when(start_ms.between(-62_135_596_800_000, 253_402_300_799_999), F.timestamp_millis(start_ms))
-        .alias("start_time"),
+        F.col("_item.id").alias("chat_id"),
+        F.col("_item.status").alias("status"),
+        J.let(J.coerce_integer(F.col("_item.start_time")), to_timestamp).alias("start_time"),
     )
 
 
@@ -166,11 +170,11 @@ def incremental_window_query(spark: SparkSession, base_dir: str, now: dt.datetim
 
 
 def listed_chat_ids_query(spark: SparkSession, base_dir: str) -> DataFrame:
-    return listed_chat_ids(read_table(spark, base_dir, "listing_pages"))
+    return listed_chat_ids(read_landed(spark, base_dir, "listing_pages"))
 
 
 def listed_chats_per_day_query(spark: SparkSession, base_dir: str) -> DataFrame:
-    return listed_chats_per_day(read_table(spark, base_dir, "listing_pages"))
+    return listed_chats_per_day(read_landed(spark, base_dir, "listing_pages"))
 
 
 def closed_window_listing_query(
@@ -178,4 +182,4 @@ def closed_window_listing_query(
     from_time: dt.datetime = dt.datetime(2024, 11, 1, tzinfo=dt.timezone.utc),
     to_time: dt.datetime = dt.datetime(2024, 11, 30, 23, 59, 59, 999000, tzinfo=dt.timezone.utc),
 ) -> DataFrame:
-    return closed_in_window(read_table(spark, base_dir, "listing_pages"), department_id, from_time, to_time)
+    return closed_in_window(read_landed(spark, base_dir, "listing_pages"), department_id, from_time, to_time)

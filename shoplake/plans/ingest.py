@@ -66,7 +66,7 @@ def ingest_run(spark: SparkSession, pages: DataFrame, details: DataFrame, export
 
 
 def inputs(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    return (read_table(spark, base_dir, "listing_pages"), read_landed(spark, base_dir, "chat_details"),
+    return (read_landed(spark, base_dir, "listing_pages"), read_landed(spark, base_dir, "chat_details"),
             read_landed(spark, base_dir, "chat_exports"))
 
 

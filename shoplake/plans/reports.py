@@ -135,7 +135,7 @@ def conversation_with_tags_query(spark: SparkSession, base_dir: str) -> DataFram
 
 
 def missing_payloads_query(spark: SparkSession, base_dir: str) -> DataFrame:
-    return missing_payloads(read_table(spark, base_dir, "listing_pages"),
+    return missing_payloads(read_landed(spark, base_dir, "listing_pages"),
                             read_landed(spark, base_dir, "chat_details"),
                             read_landed(spark, base_dir, "chat_exports"))
 
