@@ -44,6 +44,11 @@ def test_clean_html_replacements_run_once(spark):
     assert got == [e for _, e in cases]
 
 
+def test_entities_are_found_without_patterns(spark):
+    """In long chats a pattern takes much longer than a plain search; only runs of white space need one."""
+    assert str(clean_html(F.col("s"))).count("regexp_replace") == 1
+
+
 def test_cleaning_leaves_single_spaces_alone():
     """Replacing every space of a long chat by itself takes longer than all else in the cleaning."""
     assert re.sub(WHITESPACE_RUN, "_", " a b  c\td \u00a0e\u00a0f\n ") == " a b_c_d_e_f_"
